@@ -22,13 +22,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and compacted copies below it. It must be
-    on storage every executor sees, so there is no fallback to a machine-local folder.
+    on storage every executor sees. When the session names no checkpoint folder, the catalog's
+    warehouse folder (``spark.sql.warehouse.dir``, shared storage on a cluster) is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = f"{warehouse.rstrip('/')}/_shroud_work"
     return root.rstrip("/")
 
 
@@ -46,9 +48,6 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.shroud.shipped", "false") == "true":
         return
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        # Without a shared folder the package is expected to be installed on the workers.
-        return
     import io
     import os
     import zipfile
