@@ -148,3 +148,89 @@ def vectorize_events_batch(spark: SparkSession, folder: str, out: str | None = N
     records.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+_CURRENT = """
+current AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, written_at DESC, document DESC) AS rn
+    FROM vector_records WHERE id IS NOT NULL) WHERE rn = 1)"""
+
+COLLECTION_LATEST_SQL = f"""
+WITH {_CURRENT}
+SELECT id, embedding, metadata, document, batch_id, written_at FROM current
+"""
+
+BATCH_COUNTS_SQL = """
+SELECT batch_id, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM vector_records GROUP BY batch_id
+"""
+
+VECTOR_QUALITY_AUDIT_SQL = """
+WITH classed AS (
+  SELECT batch_id, CASE
+    WHEN embedding IS NULL THEN 'null_embedding'
+    WHEN len(embedding) <> 384 THEN 'wrong_length'
+    WHEN coalesce(list_bool_and(list_transform(embedding, lambda x: x = 0)), true) THEN 'zero'
+    WHEN NOT coalesce(sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) BETWEEN 0.999 AND 1.001, false)
+      THEN 'not_unit'
+    ELSE 'ok' END AS c
+  FROM vector_records)
+SELECT batch_id, count(*) AS rows,
+  count(*) FILTER (WHERE c = 'null_embedding') AS null_embedding,
+  count(*) FILTER (WHERE c = 'wrong_length') AS wrong_length,
+  count(*) FILTER (WHERE c = 'zero') AS zero,
+  count(*) FILTER (WHERE c = 'not_unit') AS not_unit,
+  count(*) FILTER (WHERE c = 'ok') AS ok
+FROM classed GROUP BY batch_id
+"""
+
+PSEUDONYM_AUDIT_SQL = """
+SELECT count(*) AS rows,
+  count(*) FILTER (WHERE metadata.anonymized_id IS NULL) AS null_digest,
+  count(*) FILTER (WHERE NOT regexp_full_match(metadata.anonymized_id, '[0-9a-f]{64}')) AS bad_shape,
+  count(*) FILTER (WHERE regexp_matches(metadata.anonymized_id,
+    '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')) AS raw_like
+FROM vector_records
+"""
+
+DOCUMENT_LEAK_AUDIT_SQL = """
+SELECT batch_id, count(*) AS rows,
+  count(*) FILTER (WHERE NOT regexp_full_match(document, 'User [0-9a-f]{64} Transacted [^ ]+ [^ ]+', 's')) AS off_template,
+  count(*) FILTER (WHERE contains(document, '@')) AS has_email,
+  count(*) FILTER (WHERE regexp_matches(document,
+    '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')) AS has_uuid
+FROM vector_records GROUP BY batch_id
+"""
+
+IDENTICAL_VECTORS_SQL = f"""
+WITH {_CURRENT},
+keyed AS (SELECT id, list_transform(embedding, lambda x: x + 0.0) AS v FROM current WHERE embedding IS NOT NULL),
+groups AS (SELECT v, min(id) AS group_id, count(*) AS group_size FROM keyed GROUP BY v HAVING count(*) > 1)
+SELECT keyed.id, groups.group_id, groups.group_size FROM keyed JOIN groups ON keyed.v = groups.v
+"""
+
+UPSERT_CHANGE_COUNTS_SQL = """
+WITH winners AS (
+  SELECT id, batch_id, embedding, metadata, document FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, batch_id ORDER BY written_at DESC, document DESC) AS rn
+    FROM vector_records WHERE id IS NOT NULL) WHERE rn = 1),
+stepped AS (
+  SELECT batch_id,
+    lag(batch_id) OVER w AS prev_batch,
+    lag(embedding) OVER w AS prev_embedding, lag(metadata) OVER w AS prev_metadata, lag(document) OVER w AS prev_document,
+    embedding, metadata, document
+  FROM winners WINDOW w AS (PARTITION BY id ORDER BY batch_id)),
+changes AS (
+  SELECT batch_id,
+    count(*) FILTER (WHERE prev_batch IS NULL) AS inserted,
+    count(*) FILTER (WHERE prev_batch IS NOT NULL AND (embedding IS DISTINCT FROM prev_embedding
+      OR metadata IS DISTINCT FROM prev_metadata OR document IS DISTINCT FROM prev_document)) AS updated,
+    count(*) FILTER (WHERE prev_batch IS NOT NULL AND embedding IS NOT DISTINCT FROM prev_embedding
+      AND metadata IS NOT DISTINCT FROM prev_metadata AND document IS NOT DISTINCT FROM prev_document) AS unchanged
+  FROM stepped GROUP BY batch_id),
+rows AS (SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE id IS NULL) AS null_ids FROM vector_records GROUP BY batch_id)
+SELECT rows.batch_id, rows.rows, rows.null_ids, coalesce(inserted, 0) AS inserted, coalesce(updated, 0) AS updated,
+  coalesce(unchanged, 0) AS unchanged
+FROM rows LEFT JOIN changes USING (batch_id)
+"""
