@@ -90,3 +90,12 @@ __all__ = [
     "to_messages",
     "transactions_from_events",
 ]
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+TRANSACTIONS_FROM_EVENTS_SQL = """
+SELECT CAST(event_id AS VARCHAR) AS transaction_id, CAST(user_id AS VARCHAR) AS user_id,
+       'user_' || CAST(user_id AS VARCHAR) || '@example.com' AS email, value AS amount, 'ZAR' AS currency,
+       epoch_us(ts) / 1e6 AS timestamp, event_type AS meta
+FROM events
+"""

@@ -175,3 +175,23 @@ def pseudonym_totals(spark: SparkSession, folder: str, salt: str = DEFAULT_SALT)
     return keyed.groupBy("anonymized_id", "currency").agg(
         F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("total_amount")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+SECURE_DOCUMENTS_SQL = """
+WITH s AS (
+  SELECT CAST(event_id AS VARCHAR) AS transaction_id,
+         sha256(coalesce(CAST(user_id AS VARCHAR), 'None') || 'default_salt') AS anonymized_id,
+         value AS amount, 'ZAR' AS currency, 'secure_pipeline_v1' AS audit_tag
+  FROM events)
+SELECT *, 'User ' || anonymized_id || ' Transacted ' || coalesce(CAST(amount AS VARCHAR), 'None') || ' ' || currency
+          AS document
+FROM s
+"""
+
+PSEUDONYMIZE_CUSTOMERS_SQL = """
+SELECT sha256(coalesce(CAST(c_custkey AS VARCHAR), 'None') || 'default_salt') AS anon_custkey,
+       sha256(coalesce(c_name, 'None') || 'default_salt') AS anon_name,
+       c_nationkey, c_acctbal, c_mktsegment
+FROM customer
+"""
