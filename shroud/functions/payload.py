@@ -38,6 +38,9 @@ _VARIANT_PAYLOAD = T.ArrayType(
     T.StructType([T.StructField(name, T.VariantType()) for name in TRANSACTION_FIELDS])
 )
 
+# White space as JSON defines it.
+JSON_SPACE = " \t\n\r"
+
 # JSON numbers parse to one of these variant types.
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -83,7 +86,8 @@ def parse_transaction(df: DataFrame, payload: str = "payload") -> DataFrame:
         F.col("__json").isNotNull()
         & (F.size("__json") == 1)
         & obj.isNotNull()
-        & p.rlike("^\\s*\\{[\\s\\S]*\\}\\s*\\z")
+        & F.btrim(p, F.lit(JSON_SPACE)).startswith("{")
+        & F.btrim(p, F.lit(JSON_SPACE)).endswith("}")
     )
     typed = parsed.select(
         "*",
@@ -118,4 +122,8 @@ def parse_transaction(df: DataFrame, payload: str = "payload") -> DataFrame:
         .otherwise(F.lit("accepted"))
     )
     out = [c for c in df.columns if c not in TRANSACTION_FIELDS and c != "reason"]
-    return typed.select(*out, *[values[n].alias(n) for n in TRANSACTION_FIELDS], reason.alias("reason"))
+    row = F.struct(*[F.col(c) for c in out], *[values[n].alias(n) for n in TRANSACTION_FIELDS], reason.alias("reason"))
+    # Emitting the row through a one-element generator keeps later filters on the parsed
+    # columns above it: the optimizer would otherwise push such a filter below the parse and
+    # copy the JSON parse into every predicate term.
+    return typed.select(F.inline(F.array(row)))

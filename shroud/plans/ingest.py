@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shroud.operators import ingest
 from shroud.schemas import DEFAULT_SALT, TRANSACTION_FIELDS
+from shroud.session import spread
 from shroud.sources.tables import events_as_transactions, read_table
 
 # Version order of a message and of a landing line: the latest one wins.
@@ -20,22 +21,22 @@ LINE_ORDER = ["file_modified_at", "file_path", "line_no"]
 
 def parsed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """``txn_messages`` with payload, parsed fields and reason (internal columns included)."""
-    return ingest.parse_payloads(ingest.message_payloads(read_table(spark, folder, "txn_messages")))
+    return ingest.parse_payloads(ingest.message_payloads(spread(read_table(spark, folder, "txn_messages"))))
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Non-blank ``txn_lines`` with payload, parsed fields and reason."""
-    return ingest.parse_payloads(ingest.line_payloads(read_table(spark, folder, "txn_lines")))
+    return ingest.parse_payloads(ingest.line_payloads(spread(read_table(spark, folder, "txn_lines"))))
 
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message payload as typed transaction fields, corrupt ones flagged."""
-    return ingest.parse_messages(read_table(spark, folder, "txn_messages"))
+    return ingest.parse_messages(spread(read_table(spark, folder, "txn_messages")))
 
 
 def parse_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank landing line as typed transaction fields, corrupt ones flagged."""
-    return ingest.parse_lines(read_table(spark, folder, "txn_lines"))
+    return ingest.parse_lines(spread(read_table(spark, folder, "txn_lines")))
 
 
 def _both_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shroud.plans.ingest import MESSAGE_ORDER, parsed_lines, parsed_messages
 from shroud.schemas import DEFAULT_SALT, PIPELINE_AUDIT_TAG, TRANSACTION_FIELDS
 from shroud.sources.jsonl import write_jsonl
 from shroud.sources.tables import events_as_transactions, read_table
-from shroud.session import run_dir
+from shroud.session import run_dir, spread
 
 # The published test key of the sample transaction tables (not a secret; never use it for real
 # data). Jobs take the key from ``spark.shroud.fernet.key`` when that is set.
@@ -55,7 +55,7 @@ def publish_pseudonymized_messages(spark: SparkSession, folder: str, salt: str =
 
 
 def _encrypted_transactions(spark: SparkSession, folder: str, key: str | None) -> DataFrame:
-    tx = events_as_transactions(read_table(spark, folder, "events"))
+    tx = events_as_transactions(spread(read_table(spark, folder, "events")))
     return privacy.encrypt_columns(tx, {"email": "email_enc"}, fernet_key(spark, key))
 
 
@@ -89,7 +89,7 @@ def pseudonymize_customers(spark: SparkSession, folder: str, salt: str = DEFAULT
 
 def encrypt_customer_fields(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Customers with the name replaced by an authenticated, randomized Fernet token."""
-    customers = read_table(spark, folder, "customer")
+    customers = spread(read_table(spark, folder, "customer"))
     return privacy.encrypt_columns(customers, {"c_name": "c_name_enc"}, fernet_key(spark, key))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Callers bring their own session; these are advice.
 RECOMMENDED_CONF = {
@@ -71,3 +71,16 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     spark.sparkContext.addPyFile(target)
     spark.conf.set("spark.shroud.shipped", "true")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over every core when it has fewer splits than the cluster has cores.
+
+    CPU-heavy row-wise work (JSON parsing, hashing, encryption, embedding, scoring) on a table
+    stored as a few large row groups would otherwise run in a few tasks. Large inputs already
+    have far more splits than cores, so for them this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
