@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shroud.operators import ingest
 from shroud.schemas import DEFAULT_SALT, TRANSACTION_FIELDS
-from shroud.session import spread
+from shroud.session import run_dir, spread
 from shroud.sources.tables import events_as_transactions, read_table
 
 # Version order of a message and of a landing line: the latest one wins.
@@ -49,12 +49,21 @@ def _both_sources(spark: SparkSession, folder: str) -> DataFrame:
     return msgs.unionByName(lines)
 
 
-def reject_quarantine(spark: SparkSession, folder: str, salt: str = DEFAULT_SALT) -> DataFrame:
-    """Every rejected payload of both sources with its location, reason and salted hash."""
+def reject_quarantine(
+    spark: SparkSession, folder: str, salt: str = DEFAULT_SALT, out: str | None = None
+) -> DataFrame:
+    """Every rejected payload of both sources with its location, reason and salted hash.
+
+    The rejects are written to their own table (``out``, default a new folder below the
+    checkpoint folder) and read back; no raw payload text is stored.
+    """
     both = _both_sources(spark, folder)
-    return both.where(F.col("reason") != "accepted").select(
+    rejected = both.where(F.col("reason") != "accepted").select(
         "source", "locator", "reason", F.sha2(F.concat("payload", F.lit(salt)), 256).alias("record_hash")
     )
+    target = out or run_dir(spark, "rejects")
+    rejected.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:

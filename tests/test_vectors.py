@@ -94,5 +94,5 @@ def test_chunk_boundaries(spark, sizes, expected):
 
 
 def test_approximate_search_recall(spark, sf001):
-    out = search_jobs.approx_recall(spark, sf001).first()
+    out = search_jobs.approx_search_recall(spark, sf001).first()
     assert out.recall >= 0.9
