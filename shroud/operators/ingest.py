@@ -16,9 +16,11 @@ from shroud.schemas import DEFAULT_SALT, TRANSACTION_FIELDS
 CORRUPT_REASONS = ("empty", "not_json", "bad_type")
 
 
-def message_payloads(messages: DataFrame) -> DataFrame:
-    """Kafka rows to ``partition, offset, key, payload``; the payload is ``value`` as UTF-8."""
-    return messages.select("partition", "offset", "key", decode_utf8("value").alias("payload"))
+def message_payloads(messages: DataFrame, with_key: bool = False) -> DataFrame:
+    """Kafka rows to ``partition, offset, payload`` (and ``key`` on request); the payload is
+    ``value`` as UTF-8."""
+    keep = ["partition", "offset"] + (["key"] if with_key else [])
+    return messages.select(*keep, decode_utf8("value").alias("payload"))
 
 
 def line_payloads(lines: DataFrame) -> DataFrame:

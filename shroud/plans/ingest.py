@@ -19,9 +19,10 @@ MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 LINE_ORDER = ["file_modified_at", "file_path", "line_no"]
 
 
-def parsed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """``txn_messages`` with payload, parsed fields and reason (internal columns included)."""
-    return ingest.parse_payloads(ingest.message_payloads(spread(read_table(spark, folder, "txn_messages"))))
+def parsed_messages(spark: SparkSession, folder: str, with_key: bool = False) -> DataFrame:
+    """``txn_messages`` with payload, parsed fields and reason (and the message key on request)."""
+    messages = spread(read_table(spark, folder, "txn_messages"))
+    return ingest.parse_payloads(ingest.message_payloads(messages, with_key))
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,8 +29,8 @@ def fernet_key(spark: SparkSession, key: str | None = None) -> FernetKey:
 
 
 def accepted_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted messages of the topic with partition, offset, key and the seven fields."""
-    return ingest.accepted(parsed_messages(spark, folder)).select("partition", "offset", "key", *TRANSACTION_FIELDS)
+    """Accepted messages of the topic with partition, offset and the seven fields."""
+    return ingest.accepted(parsed_messages(spark, folder)).select("partition", "offset", *TRANSACTION_FIELDS)
 
 
 def secured_rows_messages(spark: SparkSession, folder: str, salt: str = DEFAULT_SALT) -> DataFrame:
@@ -119,41 +119,52 @@ def encryption_audit(spark: SparkSession, folder: str, key: str | None = None) -
 def privacy_self_check(spark: SparkSession, folder: str, key: str | None = None, salt: str = DEFAULT_SALT) -> DataFrame:
     """Whole-table self-check of the secured topic: encryption, pseudonym shape, determinism.
 
-    The accepted payloads are read once; the first two checks are one aggregation, and the
-    determinism check pre-aggregates distinct (user, pseudonym) pairs before counting, so a
-    user holding a large share of rows does not load one task.
+    One parse of the topic feeds all three checks. Rows are first reduced to distinct
+    (user, pseudonym) pairs carrying their violation counts, a partial aggregation that turns
+    a user holding a large share of rows into one row per map task; the per-user step then
+    counts pseudonyms per user, and a global sum gives the three rows.
     """
     k = fernet_key(spark, key)
     tx = accepted_transactions(spark, folder).select("user_id", "email_enc")
     tx = tx.withColumn("anonymized_id", pseudonym("user_id", salt))
-    classed = privacy.decrypt_column(tx, "email_enc", k, out="__email", status="__status")
+    checked = privacy.decrypt_column(tx, "email_enc", k, out="__email", status="__status")
     a = F.col("anonymized_id")
     u = F.col("user_id")
     shape_bad = ~a.rlike("^[0-9a-f]{64}\\z") | ((F.length(u) >= 8) & F.coalesce(F.instr(a, u) > 0, F.lit(False)))
-    first = classed.agg(
-        F.count(F.lit(1)).alias("rows"),
+    pairs = checked.groupBy("user_id", "anonymized_id").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("__status") != "ok").alias("enc_bad"),
         F.count_if(F.coalesce(shape_bad, F.lit(False))).alias("shape_bad"),
     )
-    pairs = tx.groupBy("user_id", "anonymized_id").agg(F.lit(1).alias("__one"))
-    per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("__n"))
-    determinism = per_user.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("__n") > 1).alias("violations")
-    ).select(F.lit("determinism").alias("check"), "rows", "violations")
-    checks = first.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("encryption").alias("check"), F.col("rows"), F.col("enc_bad").alias("violations")),
-                F.struct(F.lit("pseudonym_shape").alias("check"), F.col("rows"), F.col("shape_bad").alias("violations")),
-            )
-        ).alias("c")
-    ).select("c.*")
-    return checks.unionByName(determinism)
+    users = pairs.groupBy("user_id").agg(
+        F.sum("n").alias("n"),
+        F.sum("enc_bad").alias("enc_bad"),
+        F.sum("shape_bad").alias("shape_bad"),
+        F.count(F.lit(1)).alias("digests"),
+    )
+    totals = users.agg(
+        F.sum("n").alias("rows"),
+        F.sum("enc_bad").alias("enc_bad"),
+        F.sum("shape_bad").alias("shape_bad"),
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("digests") > 1).alias("determinism_bad"),
+    )
+    checks = F.array(
+        F.struct(F.lit("encryption").alias("check"), F.col("rows"), F.col("enc_bad").alias("violations")),
+        F.struct(F.lit("pseudonym_shape").alias("check"), F.col("rows"), F.col("shape_bad").alias("violations")),
+        F.struct(F.lit("determinism").alias("check"), F.col("users").alias("rows"), F.col("determinism_bad").alias("violations")),
+    )
+    out = totals.select(F.explode(checks).alias("c")).select("c.*")
+    return out.select(
+        "check",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
+    )
 
 
 def key_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: messages, keyed messages, and accepted ones whose key is the raw user id."""
-    parsed = parsed_messages(spark, folder)
+    parsed = parsed_messages(spark, folder, with_key=True)
     key_text = decode_utf8("key")
     leaks = (F.col("reason") == "accepted") & F.col("key").isNotNull() & (key_text == F.col("user_id"))
     return parsed.groupBy("partition").agg(

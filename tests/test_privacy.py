@@ -6,6 +6,7 @@ import base64
 import hashlib
 import hmac
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,84 @@ def test_decrypt_parts_are_columns(spark):
     key = FernetKey.from_text(SPEC_KEY)
     row = _one(spark, SPEC_TOKEN).select(decrypt_token(token_parts("v"), key).alias("d")).first().d
     assert row.authentic and row.padding_ok and row.plaintext == "hello"
+
+
+def _accepted_payloads(spark, folder):
+    from tests.test_ingest import brute_parse
+
+    out = []
+    for m in spark.read.parquet(f"{folder}/txn_messages.parquet").collect():
+        text = None if m.value is None else bytes(m.value).decode("utf-8", "replace")
+        fields, reason = brute_parse(text)
+        if reason == "accepted":
+            out.append((m, fields))
+    return out
+
+
+def _token_state(token, key):
+    """Brute-force token check with the standard library: shape, then the HMAC tag."""
+    if token is None:
+        return "null"
+    if "@" in token:
+        return "plaintext"
+    try:
+        if len(token) % 4 or not token or any(c not in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_=" for c in token):
+            return "not_token"
+        raw = base64.urlsafe_b64decode(token)
+    except ValueError:
+        return "not_token"
+    if len(raw) < 73 or (len(raw) - 57) % 16 or raw[0] != 0x80:
+        return "not_token"
+    if not hmac.compare_digest(hmac.new(key.signing, raw[:-32], hashlib.sha256).digest(), raw[-32:]):
+        return "undecryptable"
+    return "ok"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_decrypt_emails_and_audit_match_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    accepted = _accepted_payloads(spark, folder)
+    got = {(r.partition, r.offset): r for r in jobs.decrypt_emails(spark, folder).collect()}
+    assert len(got) == len(accepted)
+    states = Counter()
+    for m, fields in accepted:
+        state = _token_state(fields["email_enc"], key)
+        states[state] += 1
+        row = got[(m.partition, m.offset)]
+        expected = {"null": "null", "ok": "ok"}.get(state, "invalid")
+        assert row.status == expected, (fields["email_enc"], row.status)
+        if expected == "ok":
+            assert "@" in row.email
+    audit = {r.source: r for r in jobs.encryption_audit(spark, folder).collect()}["txn_messages"]
+    assert (audit.rows, audit.null_values, audit.plaintext, audit.not_token, audit.undecryptable) == (
+        len(accepted), states["null"], states["plaintext"], states["not_token"], states["undecryptable"]
+    )
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_self_check_and_key_leaks_match_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    accepted = _accepted_payloads(spark, folder)
+    enc_bad = sum(_token_state(f["email_enc"], key) != "ok" for _, f in accepted)
+    digests: dict = {}
+    shape_bad = 0
+    for _, f in accepted:
+        d = hashlib.sha256(((f["user_id"] if f["user_id"] is not None else "None") + "default_salt").encode()).hexdigest()
+        digests.setdefault(f["user_id"], set()).add(d)
+        u = f["user_id"]
+        shape_bad += bool(u is not None and len(u) >= 8 and u in d)
+    checks = {r.check: (r.rows, r.violations) for r in jobs.privacy_self_check(spark, folder).collect()}
+    assert checks == {
+        "encryption": (len(accepted), enc_bad),
+        "pseudonym_shape": (len(accepted), shape_bad),
+        "determinism": (len(digests), sum(len(v) > 1 for v in digests.values())),
+    }
+    leaks = {r.partition: r for r in jobs.key_leak_audit(spark, folder).collect()}
+    by_part = Counter()
+    for m, f in accepted:
+        if m.key is not None and bytes(m.key).decode("utf-8", "replace") == f["user_id"]:
+            by_part[m.partition] += 1
+    for part, row in leaks.items():
+        assert row.key_is_user_id == by_part[part]
