@@ -141,11 +141,13 @@ def vectorize_events(events: DataFrame, encoder, salt: str = DEFAULT_SALT) -> Da
 def vectorize_events_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Vectorize the shared events once as a bounded batch into a new Parquet collection.
 
-    Rerunning over the same input and ``out`` rewrites the same records.
+    Every row is derived deterministically from its event (repeated event ids keep one row),
+    so running the job again over the same input writes an identical collection. ``out`` must
+    not exist yet: the job never deletes an existing table.
     """
     target = out or run_dir(spark, "vectorize_events")
     records = vectorize_events(spread(read_table(spark, folder, "events")), configured_encoder(spark, REFERENCE_DIMS))
-    records.write.mode("overwrite").parquet(target)
+    records.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
