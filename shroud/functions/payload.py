@@ -10,9 +10,10 @@ JSON type: strings or numbers for the text fields (a number keeps its text), num
 ``no_transaction_id``  NULL, missing or empty ``transaction_id``
 
 Spark's ``from_json`` ignores text after the first value and converts booleans and objects to
-text, so the payload is parsed as a one-element JSON array whose element fields are VARIANT.
-The array makes the parser read to the end, and the variants keep each field's JSON type for
-the checks. It is one parse per payload, in the JVM.
+text, so the payload is parsed as a one-element JSON array: the array makes the parser read to
+the end. Payloads that parse cleanly into the typed schema are decided at once; the others are
+parsed again with VARIANT fields, which keep each field's JSON type for the checks. Either way
+each payload is parsed once on its path, in the JVM.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shroud.schemas import TRANSACTION_FIELDS, TRANSACTION_NUMBER_FIELDS
+from shroud.schemas import TRANSACTION_FIELDS, TRANSACTION_NUMBER_FIELDS, TRANSACTION_SCHEMA
 
 # Strict JSON: no single quotes, comments, NaN literals or leading zeros.
 STRICT_JSON = {
@@ -34,6 +35,8 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
+_TYPED_PAYLOAD = T.ArrayType(TRANSACTION_SCHEMA)
+
 _VARIANT_PAYLOAD = T.ArrayType(
     T.StructType([T.StructField(name, T.VariantType()) for name in TRANSACTION_FIELDS])
 )
@@ -74,22 +77,38 @@ def parse_transaction(df: DataFrame, payload: str = "payload") -> DataFrame:
     valid object that fit their type are kept even when another field is rejected; anything
     that is not exactly one object gives all fields NULL.
 
-    The parse and the type lookups are separate projections so the optimizer never copies the
-    JSON parse into every field expression.
+    Two paths, each a single parse. The fast path parses the one-element array straight into
+    the typed schema; it decides every payload that parses cleanly, has both numbers, and whose
+    text fields cannot have come from a JSON boolean, object or array. Only the remaining payloads (rejects and
+    the rare ambiguous text such as ``"true"``) take the exact path through VARIANT fields, whose
+    JSON types are checked one by one. Each parse sits in its own projection, and the exact one
+    runs only for the rows that need it.
     """
     p = F.col(payload)
-    parsed = df.withColumn(
-        "__json", F.from_json(F.concat(F.lit("["), p, F.lit("]")), _VARIANT_PAYLOAD, STRICT_JSON)
+    wrapped = F.concat(F.lit("["), p, F.lit("]"))
+    shape_ok = F.btrim(p, F.lit(JSON_SPACE)).startswith("{") & F.btrim(p, F.lit(JSON_SPACE)).endswith("}")
+
+    fast = df.withColumn("__fast", F.from_json(wrapped, _TYPED_PAYLOAD, STRICT_JSON))
+    fobj = F.get(F.col("__fast"), 0)
+    clean = F.col("__fast").isNotNull() & (F.size("__fast") == 1) & fobj.isNotNull() & shape_ok
+    for name in TRANSACTION_FIELDS:
+        if name in TRANSACTION_NUMBER_FIELDS:
+            # A number that failed to convert (a quoted amount) comes back NULL, as does JSON
+            # null; either way the exact path decides.
+            clean = clean & fobj.getField(name).isNotNull()
+        else:
+            text = fobj.getField(name)
+            ambiguous = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
+            clean = clean & ~F.coalesce(ambiguous, F.lit(False))
+    routed = fast.select(
+        "*",
+        F.coalesce(clean, F.lit(False)).alias("__clean"),
+        F.when(~F.coalesce(clean, F.lit(False)), F.from_json(wrapped, _VARIANT_PAYLOAD, STRICT_JSON)).alias("__json"),
     )
+
     obj = F.get(F.col("__json"), 0)
-    one_object = (
-        F.col("__json").isNotNull()
-        & (F.size("__json") == 1)
-        & obj.isNotNull()
-        & F.btrim(p, F.lit(JSON_SPACE)).startswith("{")
-        & F.btrim(p, F.lit(JSON_SPACE)).endswith("}")
-    )
-    typed = parsed.select(
+    one_object = F.col("__json").isNotNull() & (F.size("__json") == 1) & obj.isNotNull() & shape_ok
+    typed = routed.select(
         "*",
         one_object.alias("__one"),
         F.struct(*[F.schema_of_variant(obj.getField(n)).alias(n) for n in TRANSACTION_FIELDS]).alias("__types"),
@@ -107,7 +126,8 @@ def parse_transaction(df: DataFrame, payload: str = "payload") -> DataFrame:
             ok = v.isNull() | t.isin("VOID", "STRING") | _is_number(t)
             value = F.when((t == "STRING") | _is_number(t), F.try_variant_get(v, "$", "string"))
         fits.append(ok)
-        values[name] = F.when(F.col("__one") & ok, value)
+        exact = F.when(F.col("__one") & ok, value)
+        values[name] = F.when(F.col("__clean"), fobj.getField(name)).otherwise(exact)
 
     all_fit = fits[0]
     for ok in fits[1:]:
@@ -116,8 +136,8 @@ def parse_transaction(df: DataFrame, payload: str = "payload") -> DataFrame:
     tid = values["transaction_id"]
     reason = (
         F.when(p.isNull() | (F.length(p) == 0), F.lit("empty"))
-        .when(~F.col("__one"), F.lit("not_json"))
-        .when(~all_fit, F.lit("bad_type"))
+        .when(~F.col("__clean") & ~F.col("__one"), F.lit("not_json"))
+        .when(~F.col("__clean") & ~all_fit, F.lit("bad_type"))
         .when(tid.isNull() | (tid == ""), F.lit("no_transaction_id"))
         .otherwise(F.lit("accepted"))
     )
