@@ -68,17 +68,19 @@ def counter_increase(samples: DataFrame) -> DataFrame:
     return with_prev.groupBy(*SERIES).agg(F.sum(step).alias("increase"))
 
 
-def counter_rate(samples: DataFrame, metric: str, window_seconds: int = 60) -> DataFrame:
-    """Per-second rate of one counter per series over consecutive ``window_seconds`` windows,
-    computed the way the monitoring system's ``rate()`` does.
-
-    For a window ``(end - w, end]`` holding at least two samples, the reset-corrected increase
-    between its first and last sample is extrapolated towards the window edges: fully when the
-    gap to an edge is within 1.1 average sample intervals, else by half an interval, and never
-    below zero at the start. The result is divided by the window length.
-
-    Windows are aligned to multiples of ``window_seconds`` since the epoch, so each sample
-    belongs to one window and the whole computation is one windowed lag plus one aggregation.
+def counter_rate(samples: DataFrame, metric: str, window_seconds: int = 60, step_seconds: int = 15) -> DataFrame:
+    """Per-second rate of one counter per series, evaluated every ``step_seconds`` over the
+    trailing ``window_seconds``, the way the monitoring system's ``rate()`` does.
+
+    For an evaluation time ``end`` the window is ``(end - window, end]``. With at least two
+    samples in it, the reset-corrected increase between its first and last sample is
+    extrapolated towards the window edges: fully when the gap to an edge is below 1.1 average
+    sample intervals, else by half an interval, and at the start never past the point where
+    the counter would have been zero. The result is divided by the window length. Evaluation
+    times are multiples of ``step_seconds`` since the epoch.
+
+    Each sample is copied to the ``window / step`` evaluations that see it, so the work is one
+    windowed lag per series plus one aggregation, linear in the samples.
     """
     one = samples.where(F.col("metric") == metric)
     with_prev = counter_samples(one)
@@ -86,8 +88,12 @@ def counter_rate(samples: DataFrame, metric: str, window_seconds: int = 60) -> D
         F.col("value") >= F.col("__prev"), F.col("value") - F.col("__prev")
     ).otherwise(F.col("value"))
     secs = F.unix_micros("scraped_at") / 1e6
-    w_end = (F.ceil(secs / window_seconds) * window_seconds).cast("bigint")
-    stepped = with_prev.select(*SERIES, secs.alias("__t"), "value", step.alias("__step"), w_end.alias("__end"))
+    first_end = (F.ceil(secs / step_seconds) * step_seconds).cast("bigint")
+    copies = -(-window_seconds // step_seconds)
+    ends = F.sequence(first_end, first_end + (copies - 1) * step_seconds, F.lit(step_seconds).cast("bigint"))
+    stepped = with_prev.select(
+        *SERIES, secs.alias("__t"), "value", step.alias("__step"), F.explode(ends).alias("__end")
+    ).where(F.col("__end") - window_seconds < F.col("__t"))
     per_window = stepped.groupBy(*SERIES, "__end").agg(
         F.count(F.lit(1)).alias("__n"),
         F.min(F.struct("__t", "value", "__step")).alias("__first"),
@@ -102,13 +108,12 @@ def counter_rate(samples: DataFrame, metric: str, window_seconds: int = 60) -> D
     sampled = last_t - first_t
     avg = sampled / (n - 1)
     threshold = avg * 1.1
-    start = F.col("__end") - window_seconds
-    to_start = first_t - start
+    to_start = first_t - (F.col("__end") - window_seconds)
     to_end = F.col("__end") - last_t
-    to_start = F.when(to_start >= threshold, avg / 2).otherwise(to_start)
-    to_end = F.when(to_end >= threshold, avg / 2).otherwise(to_end)
     to_zero = F.when((increase > 0) & (first_v >= 0), sampled * (first_v / increase))
     to_start = F.when(to_zero.isNotNull() & (to_zero < to_start), to_zero).otherwise(to_start)
+    to_start = F.when(to_start < threshold, to_start).otherwise(avg / 2)
+    to_end = F.when(to_end < threshold, to_end).otherwise(avg / 2)
     factor = (sampled + to_start + to_end) / sampled
     rate = F.when((n >= 2) & (sampled > 0), increase * factor / window_seconds)
     return per_window.select(

@@ -68,9 +68,10 @@ def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
     return samples.counter_increase(read_table(spark, folder, "metric_samples"))
 
 
-def samples_rate_1m(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-second rate of the records-processed counter per process over one-minute windows."""
-    return samples.counter_rate(read_table(spark, folder, "metric_samples"), RECORDS_COUNTER, 60)
+def samples_rate_1m(spark: SparkSession, folder: str, step_seconds: int = 15) -> DataFrame:
+    """Per-second rate of the records-processed counter per process over the trailing minute,
+    evaluated every ``step_seconds`` (the dashboard's default resolution)."""
+    return samples.counter_rate(read_table(spark, folder, "metric_samples"), RECORDS_COUNTER, 60, step_seconds)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.

@@ -67,3 +67,43 @@ def test_replayed_batch_counts_once(spark):
     )
     out = metrics.pii_scrubbed_total(log).first()
     assert (out.pii_scrubbed, out.records, out.batches) == (240, 260, 4)
+
+
+def _brute_rate(points, end, window):
+    """The monitoring system's extrapolated rate over (end - window, end], written out."""
+    inside = [(t, v) for t, v in points if end - window < t <= end]
+    if len(inside) < 2:
+        return None
+    increase = 0.0
+    for (_, a), (_, b) in zip(inside, inside[1:]):
+        increase += b - a if b >= a else b
+    first_t, first_v = inside[0]
+    last_t = inside[-1][0]
+    sampled = last_t - first_t
+    avg = sampled / (len(inside) - 1)
+    to_start, to_end = first_t - (end - window), end - last_t
+    if increase > 0 and first_v >= 0:
+        to_start = min(to_start, sampled * first_v / increase)
+    to_start = to_start if to_start < avg * 1.1 else avg / 2
+    to_end = to_end if to_end < avg * 1.1 else avg / 2
+    return increase * (sampled + to_start + to_end) / sampled / window
+
+
+def test_counter_rate_matches_brute_force(spark):
+    import datetime
+
+    from shroud.operators.samples import counter_rate
+
+    # Made-up scrapes of one counter every 5 s with a restart at t=1060.
+    points = [(1000.0 + 5 * i + (0.2 if i % 3 == 0 else 0.0), float(v)) for i, v in enumerate(
+        [0, 4, 9, 15, 20, 26, 30, 3, 8, 12, 20, 25, 31, 40, 41, 41, 50])]
+    rows = [("m_total", "i", "", datetime.datetime.fromtimestamp(t, datetime.timezone.utc), v) for t, v in points]
+    df = spark.createDataFrame(rows, "metric string, instance string, le string, scraped_at timestamp, value double")
+    got = {int(r.window_end.replace(tzinfo=datetime.timezone.utc).timestamp()): r.rate
+           for r in counter_rate(df, "m_total", 60, 15).collect()}
+    for end in range(990, 1150, 15):
+        want = _brute_rate(points, end, 60)
+        if want is None:
+            assert end not in got
+        else:
+            assert got[end] == pytest.approx(want)
