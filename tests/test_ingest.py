@@ -7,7 +7,6 @@ import json
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from shroud.operators import ingest
 from shroud.plans import ingest as jobs
@@ -170,4 +169,3 @@ def test_line_payload_cleanup(spark):
 def test_parse_plan_stays_in_jvm(spark, sf001):
     plan = jobs.parse_messages(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -53,8 +53,6 @@ def test_search_matches_sql(spark, request, which, name, sql):
 
 
 def test_upsert_fixed_case(spark):
-    schema = "id string, value double, batch_id bigint, written_at timestamp, document string"
-    ts = F.current_timestamp()
     base = spark.createDataFrame([Row(id="a", value=1.0), Row(id="b", value=2.0)], "id string, value double")
     updates = spark.createDataFrame(
         [("b", 3.0, 1, 1), ("c", 4.0, 1, 2), ("b", 5.0, 1, 3)], "id string, value double, batch_id bigint, seq int"
@@ -65,7 +63,6 @@ def test_upsert_fixed_case(spark):
     assert got == {"a": 1.0, "b": 5.0, "c": 4.0}
     twice = collection.upsert(once, updates, order)
     assert {r.id: r.value for r in twice.collect()} == got
-    assert schema and ts is not None
 
 
 def test_search_fixed_case(spark):
