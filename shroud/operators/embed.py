@@ -47,18 +47,20 @@ class HashingEncoder:
 
     def __call__(self, texts: list[str]) -> list:
         bucket_sign = _bucket_sign_fn(self.dims)
-        out = []
-        for text in texts:
-            if text is None or text == "":
-                out.append(None)
-                continue
-            v = np.zeros(self.dims, dtype=np.float64)
-            for token in text.lower().split():
-                b, s = bucket_sign(token)
-                v[b] += s
-            norm = np.sqrt(v @ v)
-            out.append(None if norm == 0 else (v / norm).astype(np.float32))
-        return out
+        rows, buckets, signs = [], [], []
+        for i, text in enumerate(texts):
+            if text:
+                for token in text.lower().split():
+                    b, sgn = bucket_sign(token)
+                    rows.append(i)
+                    buckets.append(b)
+                    signs.append(sgn)
+        # One scatter-add for the whole batch, then one normalization.
+        mat = np.zeros((len(texts), self.dims), dtype=np.float64)
+        np.add.at(mat, (np.asarray(rows, dtype=np.int64), np.asarray(buckets, dtype=np.int64)), np.asarray(signs))
+        norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))
+        unit = (mat / np.where(norms > 0, norms, 1.0)[:, None]).astype(np.float32)
+        return [unit[i] if norms[i] > 0 else None for i in range(len(texts))]
 
 
 @lru_cache(maxsize=8)
