@@ -7,6 +7,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shroud.operators import ingest
 from shroud.plans import ingest as jobs
@@ -169,3 +170,15 @@ def test_line_payload_cleanup(spark):
 def test_parse_plan_stays_in_jvm(spark, sf001):
     plan = jobs.parse_messages(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_latest_versions_with_a_hot_transaction(spark):
+    # Made-up resends: one transaction id holds a third of all rows, spread over partitions.
+    rows = [(f"t{i % 50}" if i % 3 else "hot", float(i), i % 7, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "transaction_id string, timestamp double, partition int, offset long").repartition(16)
+    for c in ("user_id", "email_enc", "currency", "meta"):
+        df = df.withColumn(c, F.lit("x"))
+    df = df.withColumn("amount", F.col("timestamp"))
+    got = {r.transaction_id: (r.timestamp, r.versions) for r in ingest.latest_versions(df, ["timestamp", "partition", "offset"]).collect()}
+    assert got["hot"] == (2997.0, 1000)
+    assert sum(v for _, v in got.values()) == 3000

@@ -256,3 +256,13 @@ def test_self_check_and_key_leaks_match_brute_force(spark, request, which):
             by_part[m.partition] += 1
     for part, row in leaks.items():
         assert row.key_is_user_id == by_part[part]
+
+
+def test_determinism_audit_with_a_hot_user(spark):
+    from shroud.operators.audits import determinism_audit
+
+    # Made-up pairs: user "u" holds a third of the rows and, in a few of them, a second digest.
+    rows = [("u", "d1" if i % 100 else "d2") for i in range(1000)] + [(f"v{i % 20}", f"e{i % 20}") for i in range(2000)]
+    pairs = spark.createDataFrame(rows + [(None, "z")], "user_id string, digest string").repartition(12)
+    got = [tuple(r) for r in determinism_audit(pairs).collect()]
+    assert got == [("u", 2, 1000)]
