@@ -49,7 +49,8 @@ SEARCH = [
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_search_matches_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
-    assert_same(getattr(search_jobs, name)(spark, folder), folder, sql)
+    # Distances are compared to the last bit: both sides sum in vector order.
+    assert_same(getattr(search_jobs, name)(spark, folder), folder, sql, digits=17)
 
 
 def test_upsert_fixed_case(spark):
