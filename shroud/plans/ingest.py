@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shroud.operators import ingest
+from shroud.operators import ingest, messages
 from shroud.schemas import DEFAULT_SALT
 from shroud.session import run_dir, spread
 from shroud.sources.tables import events_as_transactions, read_table
@@ -85,10 +85,8 @@ def transactions_from_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def to_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions from events as Kafka messages keyed by the raw user id."""
-    from shroud.operators.messages import to_messages as build
-
     tx = events_as_transactions(read_table(spark, folder, "events"))
-    return build(tx, key="user_id")
+    return messages.to_messages(tx, key="user_id")
 
 
 
