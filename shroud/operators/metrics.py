@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shroud.functions.sums import exact_sum
 from shroud.schemas import DEFAULT_LATENCY_BOUNDS
 
 
@@ -63,7 +64,7 @@ def pii_scrubbed_total(log: DataFrame) -> DataFrame:
 def throughput_by_run(log: DataFrame) -> DataFrame:
     """Per run: records, busy seconds and records per busy second (NULL for no busy time)."""
     totals = dedupe_batches(log).groupBy("run_id").agg(
-        F.sum("n_rows").alias("records"), F.sum("duration_s").alias("busy_seconds")
+        F.sum("n_rows").alias("records"), exact_sum("duration_s").alias("busy_seconds")
     )
     rate = F.when(F.col("busy_seconds") != 0, F.col("records") / F.col("busy_seconds"))
     return totals.withColumn("records_per_s", rate)
@@ -77,7 +78,7 @@ def latency_histogram(log: DataFrame, bounds: tuple[str, ...] = DEFAULT_LATENCY_
     """
     batches = dedupe_batches(log)
     d = F.col("duration_s")
-    aggs = [F.count(F.lit(1)).alias("count"), F.sum(d).alias("sum")]
+    aggs = [F.count(F.lit(1)).alias("count"), exact_sum(d).alias("sum")]
     for i, b in enumerate(bounds):
         cond = F.lit(True) if b == "+Inf" else d <= float(b)
         aggs.append(F.count_if(cond).alias(f"__b{i}"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shroud.functions.sums import exact_sum
+
 SERIES = ["instance", "metric", "le"]
 COUNTER_SUFFIXES = ("_total", "_count", "_sum", "_bucket")
 
@@ -65,7 +67,7 @@ def counter_increase(samples: DataFrame) -> DataFrame:
     step = F.when(F.col("__prev").isNull(), F.lit(0.0)).when(
         F.col("value") >= F.col("__prev"), F.col("value") - F.col("__prev")
     ).otherwise(F.col("value"))
-    return with_prev.groupBy(*SERIES).agg(F.sum(step).alias("increase"))
+    return with_prev.groupBy(*SERIES).agg(exact_sum(step).alias("increase"))
 
 
 def counter_rate(samples: DataFrame, metric: str, window_seconds: int = 60, step_seconds: int = 15) -> DataFrame:

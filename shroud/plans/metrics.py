@@ -75,6 +75,7 @@ def samples_rate_1m(spark: SparkSession, folder: str, step_seconds: int = 15) ->
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+# Sums of doubles are exact decimal sums of each value's shortest text, as the jobs compute them.
 # Batches deduplicated as every batch_log job does: per (run_id, batch_id) the latest log row.
 _BATCHES = """
 batches AS (
@@ -94,9 +95,11 @@ FROM batches GROUP BY run_id
 
 THROUGHPUT_BY_RUN_SQL = f"""
 WITH {_BATCHES}
-SELECT run_id, CAST(sum(n_rows) AS BIGINT) AS records, sum(duration_s) AS busy_seconds,
-       CASE WHEN sum(duration_s) <> 0 THEN sum(n_rows) / sum(duration_s) END AS records_per_s
-FROM batches GROUP BY run_id
+SELECT run_id, records, busy_seconds, CASE WHEN busy_seconds <> 0 THEN records / busy_seconds END AS records_per_s
+FROM (
+  SELECT run_id, CAST(sum(n_rows) AS BIGINT) AS records,
+         CAST(sum(CAST(CAST(duration_s AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) AS busy_seconds
+  FROM batches GROUP BY run_id)
 """
 
 LATENCY_HISTOGRAM_SQL = f"""
@@ -105,7 +108,7 @@ bounds(le, b) AS (VALUES ('0.005', 0.005), ('0.01', 0.01), ('0.025', 0.025), ('0
   ('0.1', 0.1), ('0.25', 0.25), ('0.5', 0.5), ('0.75', 0.75), ('1.0', 1.0), ('2.5', 2.5), ('5.0', 5.0),
   ('7.5', 7.5), ('10.0', 10.0), ('+Inf', 'inf'::DOUBLE))
 SELECT batches.run_id, bounds.le, count(*) FILTER (WHERE batches.duration_s <= bounds.b) AS bucket,
-       count(*) AS count, sum(batches.duration_s) AS sum
+       count(*) AS count, CAST(sum(CAST(CAST(batches.duration_s AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) AS sum
 FROM batches CROSS JOIN bounds GROUP BY batches.run_id, bounds.le
 """
 
@@ -180,7 +183,8 @@ FROM stepped GROUP BY instance, metric, le
 COUNTER_INCREASE_SQL = f"""
 WITH {_COUNTERS}
 SELECT instance, metric, le,
-  sum(CASE WHEN prev IS NULL THEN 0.0 WHEN value >= prev THEN value - prev ELSE value END) AS increase
+  CAST(sum(CAST(CAST(CASE WHEN prev IS NULL THEN 0.0 WHEN value >= prev THEN value - prev ELSE value END
+    AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) AS increase
 FROM stepped GROUP BY instance, metric, le
 """
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shroud.functions.fernet import FernetKey
 from shroud.functions.payload import decode_utf8
 from shroud.functions.pseudonym import pseudonym
+from shroud.functions.sums import exact_sum
 from shroud.operators import ingest, privacy
 from shroud.operators.messages import to_messages
 from shroud.plans.ingest import MESSAGE_ORDER, parsed_lines, parsed_messages
@@ -184,7 +185,7 @@ def pseudonym_totals(spark: SparkSession, folder: str, salt: str = DEFAULT_SALT)
     latest = ingest.latest_versions(ingest.accepted(parsed_messages(spark, folder)), MESSAGE_ORDER)
     keyed = latest.withColumn("anonymized_id", pseudonym("user_id", salt))
     return keyed.groupBy("anonymized_id", "currency").agg(
-        F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("total_amount")
+        F.count(F.lit(1)).alias("n_transactions"), exact_sum("amount").alias("total_amount")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import Row
 
@@ -107,3 +109,14 @@ def test_counter_rate_matches_brute_force(spark):
             assert end not in got
         else:
             assert got[end] == pytest.approx(want)
+
+
+def test_exact_sum_ignores_partitioning(spark):
+    from shroud.functions.sums import exact_sum
+
+    values = [0.1 * i + 1e-9 * (i % 7) for i in range(5000)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    sums = {df.repartition(n).agg(exact_sum("v")).first()[0] for n in (1, 3, 17)}
+    assert len(sums) == 1
+    with_nan = spark.createDataFrame([(1.0,), (float("nan"),)], "v double")
+    assert math.isnan(with_nan.agg(exact_sum("v")).first()[0])

@@ -266,3 +266,26 @@ def test_determinism_audit_with_a_hot_user(spark):
     pairs = spark.createDataFrame(rows + [(None, "z")], "user_id string, digest string").repartition(12)
     got = [tuple(r) for r in determinism_audit(pairs).collect()]
     assert got == [("u", 2, 1000)]
+
+
+def test_pseudonym_totals_match_brute_force(spark, sf001):
+    import math
+
+    best = {}
+    for m, f in _accepted_payloads(spark, sf001):
+        order = (f["timestamp"] is not None, f["timestamp"] or 0.0, m.partition, m.offset)
+        tid = f["transaction_id"]
+        if tid not in best or order > best[tid][0]:
+            best[tid] = (order, f)
+    groups: dict = {}
+    for _, f in best.values():
+        user = f["user_id"] if f["user_id"] is not None else "None"
+        key = (hashlib.sha256((user + "default_salt").encode()).hexdigest(), f["currency"])
+        groups.setdefault(key, []).append(f["amount"])
+    got = {(r.anonymized_id, r.currency): (r.n_transactions, r.total_amount) for r in jobs.pseudonym_totals(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, amounts in groups.items():
+        present = [a for a in amounts if a is not None]
+        want = math.fsum(present) if present else None
+        assert got[key][0] == len(amounts)
+        assert got[key][1] == (pytest.approx(want, rel=1e-15) if want is not None else None)
