@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,15 @@ SAMPLE_KEY = "lhQ4WSHrLJAVGqfzCou4UwJg5mDRjV_vpNkmz5w6zjU="
 
 
 def fernet_key(spark: SparkSession, key: str | None = None) -> FernetKey:
-    """The key passed in, else the session's ``spark.shroud.fernet.key``, else the sample key."""
-    return FernetKey.from_text(key or spark.conf.get("spark.shroud.fernet.key", None) or SAMPLE_KEY)
+    """The key passed in, else the session's ``spark.shroud.fernet.key``, else the sample key.
+
+    Falling back to the sample key warns: it is public and only fit for the sample tables.
+    """
+    chosen = key or spark.conf.get("spark.shroud.fernet.key", None)
+    if not chosen:
+        warnings.warn("no Fernet key configured; using the public sample key", stacklevel=2)
+        chosen = SAMPLE_KEY
+    return FernetKey.from_text(chosen)
 
 
 def accepted_transactions(spark: SparkSession, folder: str) -> DataFrame:
