@@ -12,8 +12,8 @@ JSON type: strings or numbers for the text fields (a number keeps its text), num
 Spark's ``from_json`` ignores text after the first value and converts booleans and objects to
 text, so the payload is parsed as a one-element JSON array: the array makes the parser read to
 the end. Payloads that parse cleanly into the typed schema are decided at once; the others are
-parsed again with VARIANT fields, which keep each field's JSON type for the checks. Either way
-each payload is parsed once on its path, in the JVM.
+parsed again with VARIANT fields, which keep each field's JSON type for the checks. Clean
+payloads, nearly all of them, are parsed once; all parsing runs in the JVM.
 """
 
 from __future__ import annotations
