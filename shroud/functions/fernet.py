@@ -143,3 +143,10 @@ def decrypt_token(parts: Column, key: FernetKey) -> Column:
         F.coalesce(clear.isNotNull(), F.lit(False)).alias("padding_ok"),
         text.alias("plaintext"),
     )
+
+
+def token_time(parts: Column) -> Column:
+    """The encryption time stored in a well-formed token, as a timestamp (NULL otherwise)."""
+    raw = parts.getField("raw")
+    seconds = F.conv(F.hex(raw.substr(F.lit(2), F.lit(8))), 16, 10).cast("bigint")
+    return F.when(parts.getField("well_formed"), F.timestamp_seconds(seconds))

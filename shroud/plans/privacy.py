@@ -8,7 +8,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shroud.functions.fernet import FernetKey
+from shroud.functions.fernet import FernetKey, decrypt_token, token_parts, token_time
 from shroud.functions.payload import decode_utf8
 from shroud.functions.pseudonym import pseudonym
 from shroud.functions.sums import exact_sum
@@ -215,3 +215,31 @@ SELECT sha256(coalesce(CAST(c_custkey AS VARCHAR), 'None') || 'default_salt') AS
        c_nationkey, c_acctbal, c_mktsegment
 FROM customer
 """
+
+
+def token_age_audit(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Per source, the encryption times of the protected emails, for key rotation.
+
+    Counts accepted payloads carrying a well-formed token, those that verify under the current
+    key and those that do not (sealed with another key, or altered), and gives the oldest and
+    newest encryption time among the verified tokens: how far back data sealed under the
+    current key reaches, and how much would need re-encrypting after a rotation.
+    """
+    k = fernet_key(spark, key)
+    msgs = ingest.accepted(parsed_messages(spark, folder)).select(F.lit("txn_messages").alias("source"), "email_enc")
+    lines = ingest.accepted(parsed_lines(spark, folder)).select(F.lit("txn_lines").alias("source"), "email_enc")
+    parts = msgs.unionByName(lines).withColumn("__parts", token_parts("email_enc"))
+    checked = parts.select(
+        "source",
+        F.col("__parts.well_formed").alias("__formed"),
+        decrypt_token(F.col("__parts"), k).getField("authentic").alias("__ok"),
+        token_time(F.col("__parts")).alias("__at"),
+    )
+    verified_at = F.when(F.col("__ok"), F.col("__at"))
+    return checked.groupBy("source").agg(
+        F.count_if(F.col("__formed")).alias("tokens"),
+        F.count_if(F.col("__ok")).alias("verified"),
+        F.count_if(F.col("__formed") & ~F.col("__ok")).alias("unverified"),
+        F.min(verified_at).alias("oldest_at"),
+        F.max(verified_at).alias("newest_at"),
+    )

@@ -289,3 +289,26 @@ def test_pseudonym_totals_match_brute_force(spark, sf001):
         want = math.fsum(present) if present else None
         assert got[key][0] == len(amounts)
         assert got[key][1] == (pytest.approx(want, rel=1e-15) if want is not None else None)
+
+
+def test_token_age_audit_matches_brute_force(spark, sf001):
+    import datetime
+    import struct
+
+    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    accepted = _accepted_payloads(spark, sf001)
+    formed = ok = 0
+    times = []
+    for _, f in accepted:
+        state = _token_state(f["email_enc"], key)
+        if state in ("ok", "undecryptable"):
+            formed += 1
+        if state == "ok":
+            ok += 1
+            raw = base64.urlsafe_b64decode(f["email_enc"])
+            times.append(struct.unpack(">Q", raw[1:9])[0])
+    row = {r.source: r for r in jobs.token_age_audit(spark, sf001).collect()}["txn_messages"]
+    assert (row.tokens, row.verified, row.unverified) == (formed, ok, formed - ok)
+    utc = datetime.timezone.utc
+    assert row.oldest_at.replace(tzinfo=None) == datetime.datetime.fromtimestamp(min(times), utc).replace(tzinfo=None)
+    assert row.newest_at.replace(tzinfo=None) == datetime.datetime.fromtimestamp(max(times), utc).replace(tzinfo=None)
