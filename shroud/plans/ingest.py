@@ -90,6 +90,33 @@ def to_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def resend_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: accepted payloads, distinct transactions, exact resends and corrections.
+
+    An exact resend repeats an earlier payload of the same transaction byte for byte (a
+    producer retry); a correction is a further distinct payload of the same transaction (for
+    example a changed amount). Counting first per (transaction, payload digest) is a partial
+    aggregation, so a transaction resent very often still reaches its reducer pre-combined.
+    """
+    msgs = ingest.accepted(parsed_messages(spark, folder)).select(
+        F.lit("txn_messages").alias("source"), "transaction_id", "payload"
+    )
+    lines = ingest.accepted(parsed_lines(spark, folder)).select(
+        F.lit("txn_lines").alias("source"), "transaction_id", "payload"
+    )
+    both = msgs.unionByName(lines).withColumn("__digest", F.sha2("payload", 256))
+    per_payload = both.groupBy("source", "transaction_id", "__digest").agg(F.count(F.lit(1)).alias("__n"))
+    per_tx = per_payload.groupBy("source", "transaction_id").agg(
+        F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__payloads")
+    )
+    return per_tx.groupBy("source").agg(
+        F.sum("__rows").cast("bigint").alias("payloads"),
+        F.count(F.lit(1)).alias("transactions"),
+        (F.sum("__rows") - F.sum("__payloads")).cast("bigint").alias("exact_resends"),
+        (F.sum("__payloads") - F.count(F.lit(1))).cast("bigint").alias("corrections"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 TRANSACTIONS_FROM_EVENTS_SQL = """
 SELECT CAST(event_id AS VARCHAR) AS transaction_id, CAST(user_id AS VARCHAR) AS user_id,

@@ -182,3 +182,18 @@ def test_latest_versions_with_a_hot_transaction(spark):
     got = {r.transaction_id: (r.timestamp, r.versions) for r in ingest.latest_versions(df, ["timestamp", "partition", "offset"]).collect()}
     assert got["hot"] == (2997.0, 1000)
     assert sum(v for _, v in got.values()) == 3000
+
+
+def test_resend_audit_matches_brute_force(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/txn_messages.parquet").collect()
+    per_tx: dict = {}
+    for m in rows:
+        text = None if m.value is None else bytes(m.value).decode("utf-8", "replace")
+        fields, reason = brute_parse(text)
+        if reason == "accepted":
+            per_tx.setdefault(fields["transaction_id"], []).append(text)
+    got = {r.source: r for r in jobs.resend_audit(spark, sf001).collect()}["txn_messages"]
+    payloads = sum(len(v) for v in per_tx.values())
+    distinct = sum(len(set(v)) for v in per_tx.values())
+    assert (got.payloads, got.transactions) == (payloads, len(per_tx))
+    assert (got.exact_resends, got.corrections) == (payloads - distinct, distinct - len(per_tx))
