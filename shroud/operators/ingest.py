@@ -16,10 +16,10 @@ from shroud.schemas import DEFAULT_SALT, TRANSACTION_FIELDS
 CORRUPT_REASONS = ("empty", "not_json", "bad_type")
 
 
-def message_payloads(messages: DataFrame, with_key: bool = False) -> DataFrame:
-    """Kafka rows to ``partition, offset, payload`` (and ``key`` on request); the payload is
-    ``value`` as UTF-8."""
-    keep = ["partition", "offset"] + (["key"] if with_key else [])
+def message_payloads(messages: DataFrame, with_key: bool = False, extra: list[str] | None = None) -> DataFrame:
+    """Kafka rows to ``partition, offset, payload`` (with ``key`` and ``extra`` columns on
+    request); the payload is ``value`` as UTF-8."""
+    keep = ["partition", "offset"] + (["key"] if with_key else []) + list(extra or [])
     return messages.select(*keep, decode_utf8("value").alias("payload"))
 
 

@@ -19,10 +19,14 @@ MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 LINE_ORDER = ["file_modified_at", "file_path", "line_no"]
 
 
-def parsed_messages(spark: SparkSession, folder: str, with_key: bool = False) -> DataFrame:
-    """``txn_messages`` with payload, parsed fields and reason (and the message key on request)."""
-    messages = spread(read_table(spark, folder, "txn_messages"))
-    return ingest.parse_payloads(ingest.message_payloads(messages, with_key))
+def parsed_messages(
+    spark: SparkSession, folder: str, with_key: bool = False, with_create_time: bool = False
+) -> DataFrame:
+    """``txn_messages`` with payload, parsed fields and reason; on request also the message
+    key and the broker's create time (as ``create_time``)."""
+    messages = spread(read_table(spark, folder, "txn_messages")).withColumnRenamed("timestamp", "create_time")
+    extra = ["create_time"] if with_create_time else []
+    return ingest.parse_payloads(ingest.message_payloads(messages, with_key, extra))
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +121,27 @@ def resend_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def arrival_lag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: how far payload times lag the broker's create times.
+
+    For accepted messages with a payload time, ``lag_s`` is create time minus payload time in
+    seconds. Returns the messages measured, those lagging by more than an hour and by more
+    than a day, those stamped more than five minutes ahead of their create time, and the
+    largest lag: the figures to size an event-time watermark by. One aggregation, no ordering.
+    """
+    parsed = parsed_messages(spark, folder, with_create_time=True)
+    accepted = ingest.accepted(parsed).where(F.col("timestamp").isNotNull())
+    lag = F.unix_micros("create_time") / 1e6 - F.col("timestamp")
+    measured = accepted.select("partition", lag.alias("lag_s"))
+    return measured.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("lag_s") > 3600).alias("late_1h"),
+        F.count_if(F.col("lag_s") > 86400).alias("late_1d"),
+        F.count_if(F.col("lag_s") < -300).alias("ahead_5m"),
+        F.max("lag_s").alias("max_lag_s"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 TRANSACTIONS_FROM_EVENTS_SQL = """
 SELECT CAST(event_id AS VARCHAR) AS transaction_id, CAST(user_id AS VARCHAR) AS user_id,

@@ -197,3 +197,28 @@ def test_resend_audit_matches_brute_force(spark, sf001):
     distinct = sum(len(set(v)) for v in per_tx.values())
     assert (got.payloads, got.transactions) == (payloads, len(per_tx))
     assert (got.exact_resends, got.corrections) == (payloads - distinct, distinct - len(per_tx))
+
+
+def test_arrival_lag_audit_matches_brute_force(spark, sf001):
+    from collections import defaultdict
+
+    rows = spark.read.parquet(f"{sf001}/txn_messages.parquet").collect()
+    want = defaultdict(lambda: [0, 0, 0, 0, None])
+    for m in rows:
+        text = None if m.value is None else bytes(m.value).decode("utf-8", "replace")
+        fields, reason = brute_parse(text)
+        if reason != "accepted" or fields["timestamp"] is None:
+            continue
+        lag = m.timestamp.timestamp() - fields["timestamp"]
+        w = want[m.partition]
+        w[0] += 1
+        w[1] += lag > 3600
+        w[2] += lag > 86400
+        w[3] += lag < -300
+        w[4] = lag if w[4] is None else max(w[4], lag)
+    got = {r.partition: r for r in jobs.arrival_lag_audit(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for p, w in want.items():
+        r = got[p]
+        assert [r.messages, r.late_1h, r.late_1d, r.ahead_5m] == w[:4]
+        assert r.max_lag_s == pytest.approx(w[4], abs=1e-5)
