@@ -20,4 +20,7 @@ def pseudonym(col: Column | str, salt: str = DEFAULT_SALT, null_as: str | None =
     text = (F.col(col) if isinstance(col, str) else col).cast("string")
     if null_as is not None:
         text = F.coalesce(text, F.lit(null_as))
-    return F.sha2(F.concat(text, F.lit(salt)), 256)
+    # The salt enters the plan as hex text, which the redaction pattern in
+    # shroud.session.RECOMMENDED_CONF hides from plan output.
+    salt_bytes = F.unhex(F.lit(salt.encode("utf-8").hex()))
+    return F.sha2(F.concat(F.encode(text, "UTF-8"), salt_bytes), 256)

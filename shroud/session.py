@@ -13,8 +13,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Keys and salts are literals in plans; keep them out of EXPLAIN output and the event log.
-    "spark.sql.redaction.string.regex": "(?i)secret|password|token|key|salt",
+    # Keys and salts enter plans as hex text and binary literals; hide any run of 16 or more
+    # hex digits in plan output.
+    "spark.sql.redaction.string.regex": "(?i)(0x)?[0-9a-f]{16,}",
 }
 
 

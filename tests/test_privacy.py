@@ -312,3 +312,22 @@ def test_token_age_audit_matches_brute_force(spark, sf001):
     utc = datetime.timezone.utc
     assert row.oldest_at.replace(tzinfo=None) == datetime.datetime.fromtimestamp(min(times), utc).replace(tzinfo=None)
     assert row.newest_at.replace(tzinfo=None) == datetime.datetime.fromtimestamp(max(times), utc).replace(tzinfo=None)
+
+
+def test_secrets_redacted_from_plans(spark):
+    from shroud.session import RECOMMENDED_CONF
+
+    key = FernetKey.from_text(SPEC_KEY)
+    df = _one(spark, "x").select(pseudonym("v", "a-long-made-up-salt"), encrypt_token("v", key))
+    name = "spark.sql.redaction.string.regex"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "extended")
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+    assert "a-long-made-up-salt".encode().hex().upper() not in plan.upper()
+    assert key.encryption.hex().upper() not in plan.upper()
