@@ -13,7 +13,8 @@ from shroud.session import run_dir, spread
 from shroud.sources.tables import events_as_transactions, read_table
 from shroud.streaming.jobs import configured_encoder, secure_documents
 
-REFERENCE_DIMS = 384
+# Vector length of the sentence encoder the collection is built for (all-MiniLM-L6-v2).
+ENCODER_DIMS = 384
 
 
 def vector_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +80,7 @@ def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.batch_counts(vector_log(spark, folder))
 
 
-def vector_quality_audit(spark: SparkSession, folder: str, dims: int = REFERENCE_DIMS) -> DataFrame:
+def vector_quality_audit(spark: SparkSession, folder: str, dims: int = ENCODER_DIMS) -> DataFrame:
     """Per write batch: embeddings missing, of the wrong length, all zero, not unit, or ok."""
     return audits.vector_quality_audit(vector_log(spark, folder), dims)
 
@@ -117,7 +118,7 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 def embed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text embedded by the configured sentence encoder."""
     docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", embed_text("text", configured_encoder(spark, REFERENCE_DIMS)).alias("embedding"))
+    return docs.select("doc_id", embed_text("text", configured_encoder(spark, ENCODER_DIMS)).alias("embedding"))
 
 
 def vectorize_events(events: DataFrame, encoder, salt: str = DEFAULT_SALT) -> DataFrame:
@@ -146,7 +147,7 @@ def vectorize_events_batch(spark: SparkSession, folder: str, out: str | None = N
     not exist yet: the job never deletes an existing table.
     """
     target = out or run_dir(spark, "vectorize_events")
-    records = vectorize_events(spread(read_table(spark, folder, "events")), configured_encoder(spark, REFERENCE_DIMS))
+    records = vectorize_events(spread(read_table(spark, folder, "events")), configured_encoder(spark, ENCODER_DIMS))
     records.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
