@@ -94,3 +94,14 @@ def test_chunk_boundaries(spark, sizes, expected):
 def test_approximate_search_recall(spark, sf001):
     out = search_jobs.approx_search_recall(spark, sf001).first()
     assert out.recall >= 0.9
+
+
+def test_search_blocks_give_the_same_result(spark, sf001):
+    # Tiny screening blocks and a tiny broadcast limit force the query slicing and blocking.
+    from shroud.plans.vectors import current_collection
+
+    corpus = current_collection(spark, sf001).select("id", "embedding")
+    queries = spark.read.parquet(f"{sf001}/vector_queries.parquet").select("query_id", "embedding", "k")
+    full = rows_of_spark(search.cosine_topk(corpus, queries), 17)
+    sliced = rows_of_spark(search.cosine_topk(corpus, queries, screen_cells=7, broadcast_limit=4096), 17)
+    assert full == sliced
