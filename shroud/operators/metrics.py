@@ -5,8 +5,9 @@ ended_at, n_rows, n_scrubbed, duration_s``. These operators turn it into the mon
 totals, histograms, running totals and rates. A restart can log a batch twice; every operator
 first keeps one row per ``(run_id, batch_id)``.
 
-The log has one row per micro-batch, so it stays small however much data the stream moves; the
-window functions partition by ``run_id`` and order within one run.
+The log has one row per micro-batch, so it stays small however much data the stream moves.
+Running totals are blocked prefix sums and trailing windows are computed per (run, day), so
+even a run of millions of batches never lands in one window task.
 """
 
 from __future__ import annotations
@@ -26,10 +27,44 @@ def dedupe_batches(log: DataFrame) -> DataFrame:
     )
 
 
+# Batches per block of the blocked running total, and seconds per bucket of trailing windows.
+BLOCK_BATCHES = 4096
+BUCKET_SECONDS = 86_400
+
+
 def with_running_total(batches: DataFrame) -> DataFrame:
-    """Add ``records_total``: the run's n_rows summed over batch ids up to each batch."""
-    w = Window.partitionBy("run_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return batches.withColumn("records_total", F.sum("n_rows").over(w))
+    """Add ``records_total``: the run's n_rows summed over batch ids up to each batch.
+
+    A blocked prefix sum, so a long run is never one window task: batch ids are cut into
+    blocks of ``BLOCK_BATCHES``, each block's total is summed, the offsets of the blocks (one
+    row per block, a small table) come from a window over the blocks, and each row adds its
+    running sum within its block.
+    """
+    blocked = batches.withColumn("__blk", F.floor(F.col("batch_id") / BLOCK_BATCHES).cast("bigint"))
+    sums = blocked.groupBy("run_id", "__blk").agg(F.sum("n_rows").alias("__s"))
+    earlier = Window.partitionBy("run_id").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("run_id", "__blk", F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__off"))
+    within = Window.partitionBy("run_id", "__blk").orderBy("batch_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    joined = blocked.join(offsets, ["run_id", "__blk"])
+    total = (F.col("__off") + F.sum("n_rows").over(within)).cast("bigint")
+    return joined.withColumn("records_total", total).drop("__blk", "__off")
+
+
+def _trailing_frames(batches: DataFrame, seconds: int) -> tuple[DataFrame, Window]:
+    """Rows arranged so a trailing ``seconds`` window is computed per (run, day bucket).
+
+    Each row belongs to the bucket of its ``ended_at``; rows in the last ``seconds - 1``
+    seconds of a bucket are also copied into the next bucket (``__own`` false) so windows at
+    the start of a bucket still see them. No window spans more than one bucket's rows.
+    """
+    bucket = F.floor(F.col("ended_at") / BUCKET_SECONDS).cast("bigint")
+    own = batches.withColumn("__bk", bucket).withColumn("__own", F.lit(True))
+    near_end = F.col("ended_at") - bucket * BUCKET_SECONDS >= BUCKET_SECONDS - (seconds - 1)
+    tail = batches.where(near_end).withColumn("__bk", bucket + 1).withColumn("__own", F.lit(False))
+    w = Window.partitionBy("run_id", "__bk").orderBy("ended_at").rangeBetween(-(seconds - 1), Window.currentRow)
+    return own.unionByName(tail), w
 
 
 def records_running_total(log: DataFrame) -> DataFrame:
@@ -44,12 +79,11 @@ def records_rate(log: DataFrame, seconds: int = 60) -> DataFrame:
     rate is (greatest total - least total) / (latest end - earliest end) in that window, NULL
     when the time span is 0; there is no extrapolation to the window edges.
     """
-    batches = with_running_total(dedupe_batches(log))
-    w = Window.partitionBy("run_id").orderBy("ended_at").rangeBetween(-(seconds - 1), Window.currentRow)
+    frames, w = _trailing_frames(with_running_total(dedupe_batches(log)), seconds)
     span = F.max("ended_at").over(w) - F.min("ended_at").over(w)
     growth = F.max("records_total").over(w) - F.min("records_total").over(w)
     rate = F.when(span != 0, growth / span)
-    return batches.select("run_id", "batch_id", "ended_at", rate.alias("rate"))
+    return frames.select("run_id", "batch_id", "ended_at", rate.alias("rate"), "__own").where("__own").drop("__own")
 
 
 def pii_scrubbed_total(log: DataFrame) -> DataFrame:
@@ -114,15 +148,16 @@ def dashboard_panels(log: DataFrame, range_seconds: int = 900, rate_seconds: int
     subquery rather than a join.
     """
     end = log.agg(F.max("ended_at")).scalar()
-    w = Window.partitionBy("run_id").orderBy("ended_at").rangeBetween(-(rate_seconds - 1), Window.currentRow)
-    batches = with_running_total(dedupe_batches(log)).select(
+    frames, w = _trailing_frames(with_running_total(dedupe_batches(log)), rate_seconds)
+    batches = frames.select(
         "run_id",
         "batch_id",
         "ended_at",
         "records_total",
         F.min(F.struct(F.col("records_total").alias("t"), F.col("ended_at").alias("e"))).over(w).alias("__f"),
         F.count(F.lit(1)).over(w).alias("__n"),
-    )
+        "__own",
+    ).where("__own")
     in_range = (F.col("ended_at") > end - range_seconds) & (F.col("ended_at") <= end)
     last = batches.where(in_range).groupBy("run_id").agg(
         F.max(F.struct("batch_id", "ended_at", "records_total", "__f", "__n")).alias("__l")

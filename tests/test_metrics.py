@@ -120,3 +120,25 @@ def test_exact_sum_ignores_partitioning(spark):
     assert len(sums) == 1
     with_nan = spark.createDataFrame([(1.0,), (float("nan"),)], "v double")
     assert math.isnan(with_nan.agg(exact_sum("v")).first()[0])
+
+
+def test_blocks_and_buckets_change_nothing(spark, monkeypatch):
+    import shroud.operators.metrics as m
+
+    # A made-up run of 3,000 batches, 7 s apart, crossing several small blocks and buckets.
+    rows = [("r", i, 1_000_000 + 7 * i, i % 5, i % 3, 0.1) for i in range(3000)]
+    log = spark.createDataFrame(rows, "run_id string, batch_id bigint, ended_at bigint, n_rows bigint, n_scrubbed bigint, duration_s double")
+    base = {
+        "totals": sorted(tuple(r) for r in m.records_running_total(log).collect()),
+        "rates": sorted(tuple(r) for r in m.records_rate(log).collect()),
+        "panel": [tuple(r) for r in m.dashboard_panels(log).collect()],
+    }
+    monkeypatch.setattr(m, "BLOCK_BATCHES", 7)
+    monkeypatch.setattr(m, "BUCKET_SECONDS", 300)
+    assert sorted(tuple(r) for r in m.records_running_total(log).collect()) == base["totals"]
+    assert sorted(tuple(r) for r in m.records_rate(log).collect()) == base["rates"]
+    assert [tuple(r) for r in m.dashboard_panels(log).collect()] == base["panel"]
+    running = 0
+    for r in base["totals"]:
+        running += r[3]
+        assert r[4] == running
