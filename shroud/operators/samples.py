@@ -4,8 +4,8 @@ A series is one ``(instance, metric, le)``. Counters are cumulative per process
 from zero when the process restarts; NaN marks a stale series. Samples repeated at the same
 scrape time are identical and count once.
 
-Per-series order is needed for resets and increases, so those use a window partitioned by
-series; one series holds one sample per scrape interval, so no series grows large.
+Per-series order is needed for resets, increases and rates; it is computed per series and
+day, with the previous day's last sample carried over, so no window grows with a series' age.
 """
 
 from __future__ import annotations
@@ -24,14 +24,29 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     return samples.where(~F.isnan("value") & F.col("value").isNotNull()).dropDuplicates(SERIES + ["scraped_at"])
 
 
+DAY_MICROS = 86_400 * 1_000_000
+
+
 def counter_samples(samples: DataFrame) -> DataFrame:
-    """Clean samples of counter series, each with its series' previous value."""
+    """Clean samples of counter series, each with its series' previous value.
+
+    The previous value is found per (series, day): within a day by a window, and for a day's
+    first sample from the last sample of the series' latest earlier day, which a small
+    per-day summary carries over. A long-lived series is never one window task.
+    """
     is_counter = F.lit(False)
     for suffix in COUNTER_SUFFIXES:
         is_counter = is_counter | F.col("metric").endswith(suffix)
-    counters = clean_samples(samples.where(is_counter))
-    w = Window.partitionBy(*SERIES).orderBy("scraped_at")
-    return counters.withColumn("__prev", F.lag("value").over(w))
+    counters = clean_samples(samples.where(is_counter)).withColumn(
+        "__day", F.floor(F.unix_micros("scraped_at") / DAY_MICROS).cast("bigint")
+    )
+    lasts = counters.groupBy(*SERIES, "__day").agg(F.max(F.struct("scraped_at", "value")).alias("__last"))
+    by_day = Window.partitionBy(*SERIES).orderBy("__day")
+    carry = lasts.select(*SERIES, "__day", F.lag("__last").over(by_day).getField("value").alias("__carry"))
+    within = Window.partitionBy(*SERIES, "__day").orderBy("scraped_at")
+    stepped = counters.withColumn("__prev_day", F.lag("value").over(within))
+    joined = stepped.join(carry, SERIES + ["__day"])
+    return joined.withColumn("__prev", F.coalesce("__prev_day", "__carry")).drop("__day", "__prev_day", "__carry")
 
 
 def samples_latest_value(samples: DataFrame, end=None, minutes: int = 15) -> DataFrame:

@@ -142,3 +142,23 @@ def test_blocks_and_buckets_change_nothing(spark, monkeypatch):
     for r in base["totals"]:
         running += r[3]
         assert r[4] == running
+
+
+def test_counter_lag_across_days(spark):
+    import datetime
+
+    from shroud.operators.samples import counter_increase, counter_resets
+
+    # Made-up scrapes of one counter across three days, with a restart right after midnight
+    # and a day without samples.
+    base = datetime.datetime(2025, 11, 3, 23, 59, 50, tzinfo=datetime.timezone.utc)
+    stamps = [base, base + datetime.timedelta(seconds=5), base + datetime.timedelta(seconds=15),
+              base + datetime.timedelta(days=2), base + datetime.timedelta(days=2, seconds=5)]
+    values = [10.0, 12.0, 3.0, 9.0, 9.0]
+    df = spark.createDataFrame(
+        [("c_total", "i", "", t, v) for t, v in zip(stamps, values)],
+        "metric string, instance string, le string, scraped_at timestamp, value double",
+    )
+    r = counter_resets(df).first()
+    assert (r.samples, r.resets) == (5, 1)
+    assert counter_increase(df).first().increase == 2.0 + 3.0 + 6.0 + 0.0
