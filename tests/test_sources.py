@@ -57,3 +57,14 @@ def test_publish_pipeline_roundtrip(spark, tmp_path):
     assert {r.line_no for r in lines.collect()} >= {1}
     msgs = to_messages(sealed, key="user_id").collect()
     assert all(bytes(m.key).decode() in bytes(m.value).decode() for m in msgs)
+
+
+def test_topic_jobs_need_the_kafka_connector(spark, tmp_path):
+    import pytest
+
+    from shroud.plans.streams import vectorize_topic
+    from shroud.streaming.jobs import JobPaths
+
+    options = kafka_options("broker.invalid:9092")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        vectorize_topic(spark, options, JobPaths(str(tmp_path / "job")), "payments")
