@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from shroud.llm.tokens import CHUNK, encoder
+from shroud.llm.tokens import encoder
 from shroud.session import ship_package
 
 CAPACITY = 2048
@@ -138,7 +138,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_id:
             full = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 text = text or ""
-                ids = (enc.encode(text) if len(text) <= CHUNK else enc.encode_long(text)) + end
+                ids = enc.encode(text) + end
                 n = len(ids) // 4
                 keys[row], lengths[row] = key, n
                 whole = n - n % capacity

@@ -26,44 +26,74 @@ from shroud.session import ship_package
 CHUNK = 32_768
 OVERLAP = 256
 #: Words kept with their tokens in each Python worker, and the longest word kept.
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 48
+CACHED_WORDS, CACHED_LENGTH = 1_500_000, 48
+#: Byte-level vocabularies write bytes that are not printable as the characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_STAND_INS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+_MARKS = (".", ",", ";", ":", "!", "?")
 _cut = re.compile(r"(?<=\S) ").split
 
 
-class Encoder(dict):
-    """Encodes texts word by word, remembering the tokens of words (with their leading space).
+class _Words(dict):
+    """The tokens of words by their text, found on demand; ``lead`` is what stands before a word.
+
+    Pieces end between letters and punctuation and around a single line feed, so such words are put
+    together from their parts.
+    """
+
+    def __init__(self, encoder: Encoder, lead: str):
+        super().__init__()
+        self.encoder, self.lead = encoder, lead
+
+    def __missing__(self, word: str) -> bytes:
+        head, feed, tail = word.partition("\n")
+        if feed and head and tail and not head[-1].isspace() and not tail[0].isspace():
+            return self[head] + self.encoder.line_feed + self.encoder.bare[tail]
+        if word.isalpha():
+            ids = self.encoder.piece(self.lead + word)
+        elif word[-1:] in _MARKS and word[:-1].isalpha():
+            ids = self[word[:-1]] + self.encoder.bare[word[-1]]
+        else:
+            ids = self.encoder.ids(self.lead + word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+class Encoder:
+    """Encodes texts word by word, remembering the tokens of words.
 
     Ids are unsigned little-endian 32-bit integers. Only for tokenizers whose tokens never cross
     the start of a space that follows a character other than white space.
     """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         spec = json.loads(tokenizer_json)
         pre = spec.get("pre_tokenizer") or {}
         added = [t["content"] for t in spec.get("added_tokens", [])]
         if pre.get("type") != "ByteLevel" or not pre.get("use_regex", True) or pre.get("add_prefix_space") \
-                or spec.get("normalizer") or any(" " in t for t in added):
+                or spec.get("normalizer") or any(re.search(r"\s", t) or not re.search(r"[^\w\s.,;:!?]", t) for t in added):
             raise ValueError("only byte-level tokenizers without normalizer or added leading space are supported")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.line_feed = self.ids("\n")
+        self.spaced, self.bare = _Words(self, " "), _Words(self, "")
 
     def ids(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.ids(" " + word)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    def piece(self, word: str) -> bytes:
+        """The ids of letters with at most one leading space, which are always one piece."""
+        ids = [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_STAND_INS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         head, *rest = _cut(text)
-        return self.ids(head) + b"".join(map(self.__getitem__, rest))
+        return self.bare[head] + b"".join(map(self.spaced.__getitem__, rest))
 
     def encode_long(self, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> bytes:
         """The ids of a long text from overlapping chunks, spliced at stable boundaries."""
