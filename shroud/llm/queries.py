@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shroud.llm import chunking, languages, leaks, licenses, packing, quality, rules, tokens
+from shroud.llm import chunking, languages, leaks, licenses, near, packing, quality, repeats, rules, tokens
 from shroud.llm.storage import stored
 from shroud.sources.tables import read_table
 
@@ -95,3 +95,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the smallest id among the near-duplicates it reaches, itself included."""
+    docs = read_table(spark, folder, "documents")
+    found = near.near_duplicates(docs).withColumnRenamed("id", "doc_id")
+    return near.count_shingles(docs).join(found, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every long byte string that also stands elsewhere; sizes and a checksum of what is left."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    removed = repeats.remove_repeats(docs)
+    length = F.aggregate("removed.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return removed.select("doc_id", "removed.n_bytes", length.alias("n_removed"),
+                          F.size("removed.spans").cast("long").alias("n_spans"),
+                          F.sha2("removed.kept", 256).alias("kept_sha256"))
