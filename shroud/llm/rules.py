@@ -63,7 +63,8 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     covered = F.aggregate(
         starts, F.struct(F.lit(0).alias("total"), F.lit(-WINDOW).alias("last")),
         lambda acc, at: F.struct((acc["total"] + F.least(F.lit(WINDOW), at - acc["last"])).alias("total"), at.alias("last")))
-    return steps.select(*own, F.struct(
+    # A one-row generator: filters on the result stay behind it, instead of repeating all this.
+    return steps.select(*own, F.explode(F.array(F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.translate(text, WHITE_SPACE, "")).cast("long").alias("word_chars"),
         _count(text, SYMBOLS).alias("n_symbols"),
@@ -71,7 +72,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.coalesce(covered["total"], F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         _count(text, CAPITALS).alias("n_capitals"),
-    ).alias("measured"))
+    ))).alias("measured"))
 
 
 def base_failed(measured: Column) -> Column:
