@@ -28,7 +28,8 @@ from shroud.llm.suffixes import common_prefixes, suffix_array
 from shroud.session import ship_package
 
 LENGTH = 400
-GRAM = 24
+#: Bytes of a gram: longer ones bring fewer strings together that share a short line only.
+GRAM = 120
 #: Starts in a block at most; bytes of text in a shard.
 BLOCK_STARTS, SHARD_BYTES = 1024, 4_000_000
 #: Groups with more different blocks than this are split by further hashes.
@@ -50,7 +51,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _byte_grams(data: np.ndarray, length: int) -> np.ndarray:
-    return hashing.windows(hashing.mix(data.astype(np.uint64) + np.uint64(1)), min(GRAM, length))
+    return hashing.windows(hashing.mix(data.astype(np.uint64) + np.uint64(1)), min(GRAM, length // 3))
 
 
 def cut_blocks(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -60,7 +61,7 @@ def cut_blocks(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
     whether that gram occurs again in the text, so that the block may repeat itself.
     """
     grams = _byte_grams(data, length)
-    least = sliding_least(grams, length - min(GRAM, length) + 1)
+    least = sliding_least(grams, length - min(GRAM, length // 3) + 1)
     starts = np.arange(len(least))
     doc = np.searchsorted(bounds, starts, side="right") - 1
     valid = starts + length < bounds[doc + 1] if len(least) else np.zeros(0, bool)
@@ -138,7 +139,7 @@ def _texts_of_blocks(docs: DataFrame, wanted: DataFrame, length: int) -> DataFra
         grams = _byte_grams(np.frombuffer(text, np.uint8), length)
         finer = np.zeros(starts, np.uint64)
         for seed in _SEEDS:
-            finer = hashing.mix(finer ^ sliding_least(hashing.mix(grams ^ np.uint64(seed)), length - min(GRAM, length) + 1)[:starts])
+            finer = hashing.mix(finer ^ sliding_least(hashing.mix(grams ^ np.uint64(seed)), length - min(GRAM, length // 3) + 1)[:starts])
         edges = [0, *(np.flatnonzero(finer[1:] != finer[:-1]) + 1).tolist(), starts]
         for a, b in zip(edges, edges[1:]):
             yield a, text[a : b + length - 1], int(finer[a].view(np.int64)) ^ group
