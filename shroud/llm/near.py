@@ -38,6 +38,8 @@ PERCENT = 80
 ORDERS = 3
 #: Characters of text whose shingles are compared in one group.
 GROUP_CHARACTERS = 4_000_000
+#: Sets in each of the parts that are compared two by two.
+PART_SETS = 200
 
 
 def shingles(texts: list[bytes], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -203,16 +205,63 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, f"a {kind}, b {kind}, shared long, total long"))
 
 
+def _across(compared: DataFrame, known: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that met at one center but lie in different components so far.
+
+    The sets around a center are dealt into parts, and each two parts are compared in one group, so
+    that no group grows with the number of copies. Only links that join components are returned.
+    """
+    kind = sets.schema["id"].dataType.simpleString()
+    orders = [f"p{i}" for i in range(ORDERS)]
+    around = (compared.select(F.col("a").alias("id"), F.col("b").alias("center"), (1 - F.col("shared") / F.col("total")).alias("far"))
+              .join(known, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node"))
+    centers = (around.groupBy("center").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("center", F.ceil(F.col("members") / PART_SETS).alias("parts")))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    dealt = (around.join(centers, "center").withColumn("part", part)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .join(prefixes, "id").join(sets.select("id", "tokens"), "id")
+             .select("center", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
+                     "part", "id", "component", "far", "n", "tokens", *orders))
+
+    def compare(table: pa.Table) -> pa.Table:
+        rows = table.to_pydict()
+        tokens = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]
+        firsts = [[frozenset(p) for p in rows[o]] for o in orders]
+        size, far, part = (np.array(rows[c]) for c in ("n", "far", "part"))
+        names = {c: i for i, c in enumerate(dict.fromkeys(rows["component"]))}
+        group = np.array([names[c] for c in rows["component"]])
+        across, a, b = rows["i"][0] != rows["j"][0], [], []
+        for x in range(len(size)):
+            y = slice(x + 1, None)
+            open_ = ((group[y] != group[x]) & (100 * np.minimum(size[y], size[x]) >= percent * np.maximum(size[y], size[x]))
+                     & (np.abs(far[y] - far[x]) <= 1 - percent / 100 + 1e-9))
+            if across:
+                open_ &= part[y] != part[x]
+            for z in (np.flatnonzero(open_) + x + 1).tolist():
+                if group[z] == group[x] or any(f[x].isdisjoint(f[z]) for f in firsts):
+                    continue
+                u, v = tokens[x], tokens[z]
+                both = int((v[np.searchsorted(v, u).clip(max=len(v) - 1)] == u).sum())
+                if 100 * both >= percent * (len(u) + len(v) - both):
+                    a.append(rows["id"][x])
+                    b.append(rows["id"][z])
+                    group[group == group[z]] = group[x]
+        id_type = table.schema.field("id").type
+        return pa.table([pa.array(a, id_type), pa.array(b, id_type)], names=["a", "b"])
+
+    return dealt.groupBy("center", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """``id`` and ``component`` of every document that links with another: the smallest id it reaches."""
     ship_package(docs.sparkSession)
     possible = with_possible_partner(docs, id_col, text_col, percent).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     every = stored(_sets(texts.join(possible, "id", "left_semi")), "sets")
-    first = every.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = every.select("id", "digest").join(first, "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    sets = stored(every.join(first, (every["digest"] == first["digest"]) & (every["id"] == first["first"]), "left_semi")
-                  .dropDuplicates(["digest"]), "distinct-sets")
+    sets = stored(every.groupBy("digest").agg(F.min("id").alias("id"), F.any_value("n").alias("n"),
+                                              F.any_value("tokens").alias("tokens")), "distinct-sets")
+    copies = every.select(F.col("id").alias("a"), "digest").join(sets.select(F.col("id").alias("b"), "digest"), "digest").select("a", "b")
     prefixes = stored(_prefixes(sets, percent), "prefixes")
 
     # Everything that shares a token of the first order is compared with the smallest id there.
@@ -224,23 +273,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = compared.filter(linked).select("a", "b")
     known = components(links)
 
-    # Pairs across components: met at their first common token, similar in size, and not ruled out.
-    distance = compared.select(F.col("a").alias("id"), F.col("b").alias("center"), (1 - F.col("shared") / F.col("total")).alias("far"))
-    placed = (prefixes.join(known, prefixes["id"] == known["node"], "left")
-              .select("id", "n", F.coalesce("component", "id").alias("component"), *[f"p{i}" for i in range(ORDERS)]))
-    open_tokens = (tokens.join(placed.select("id", "component"), "id").groupBy("token")
-                   .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.min("id").alias("center"))
-                   .filter("n > 2 AND low < high").select("token", "center"))
-    members = (placed.withColumn("token", F.explode("p0")).join(open_tokens, "token").filter("id != center")
-               .join(distance, ["id", "center"]))
-    x, y = members.alias("x"), members.alias("y")
-    meet = lambda i: F.arrays_overlap(f"x.p{i}", f"y.p{i}")
-    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.id") < F.col("y.id"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-                   & (F.abs(F.col("x.far") - F.col("y.far")) <= 1 - percent / 100 + 1e-9)
-                   & (F.array_min(F.array_intersect("x.p0", "y.p0")) == F.col("x.token"))
-                   & meet(1) & meet(2)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    more = _compare(pairs, sets, percent).filter(linked).select("a", "b")
+    more = _across(compared, known, prefixes, sets, percent)
     found = components(links.union(more).union(copies.filter("a != b")))
     return found.select(F.col("node").alias("id"), "component")
