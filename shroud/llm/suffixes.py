@@ -28,7 +28,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, bounds: np.ndarray, seeds: np
     n = len(text)
     array = np.full(n, -1, np.int64)
     ranks, _, _ = _ranks(text[seeds[::-1]])
-    array[bounds[text[seeds[::-1]] + 1] - 1 - ranks] = seeds[::-1]
+    array[bounds[1:][text[seeds[::-1]]] - 1 - ranks] = seeds[::-1]
 
     head, at, stretch = bounds[:-1].copy(), 0, 1024
     while at < n:
@@ -83,6 +83,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if n < 3:
         return np.arange(n)[::-1].copy()
+    if text.max() < 1 << 16:
+        text = text.astype(np.uint16)  # short values sort in linear time
     # A suffix is smaller than its right neighbour if its next different value is larger.
     change = np.flatnonzero(text[1:] != text[:-1])
     rising = text[change + 1] > text[change]

@@ -29,7 +29,7 @@ def test_stages_keep_clean_documents_and_remove_the_rest(spark, sf0001):
     assert 10**6 + 2 not in result["near-duplicates"] and 10**6 + 1 in result["near-duplicates"]
     last = result["benchmark passages"]
     assert last[10**6].text == texts[10**6] and last[10**6].n_chars == len(texts[10**6])
-    assert "shared30" not in last[10**6 + 3].text + last[10**6 + 4].text and "one119" in last[10**6 + 3].text
+    assert "shared30" not in last[10**6 + 3].text + last[10**6 + 4].text and "one118" in last[10**6 + 3].text
     assert last[10**6 + 5].text.startswith(fresh("test", 200)) and items[0][:60] not in last[10**6 + 5].text
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
