@@ -88,6 +88,11 @@ def parse_transaction(df: DataFrame, payload: str = "payload") -> DataFrame:
     wrapped = F.concat(F.lit("["), p, F.lit("]"))
     shape_ok = F.btrim(p, F.lit(JSON_SPACE)).startswith("{") & F.btrim(p, F.lit(JSON_SPACE)).endswith("}")
 
+    # Text after the object can close the array itself ("{...}] x {}"). It can't close an object
+    # around the payload as well, so where a bracket follows a brace that decides.
+    enclosed = F.from_json(F.concat(F.lit('{"p":'), p, F.lit("}")), "p variant", STRICT_JSON).getField("p").isNotNull()
+    shape_ok = shape_ok & F.when(p.rlike("\\}[ \\t\\r\\n]*\\]"), enclosed).otherwise(True)
+
     fast = df.withColumn("__fast", F.from_json(wrapped, _TYPED_PAYLOAD, STRICT_JSON))
     fobj = F.get(F.col("__fast"), 0)
     clean = F.col("__fast").isNotNull() & (F.size("__fast") == 1) & fobj.isNotNull() & shape_ok

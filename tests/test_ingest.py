@@ -222,3 +222,22 @@ def test_arrival_lag_audit_matches_brute_force(spark, sf001):
         r = got[p]
         assert [r.messages, r.late_1h, r.late_1d, r.ahead_5m] == w[:4]
         assert r.max_lag_s == pytest.approx(w[4], abs=1e-5)
+
+
+def test_text_after_the_object_is_rejected(spark):
+    from shroud.functions.payload import parse_transaction
+
+    # Made-up payloads: the first two close the object early, the others are whole.
+    payloads = ['{"transaction_id":"a"}] x {}', '{"transaction_id":"a","amount":1,"timestamp":2} ], {}',
+                '{"transaction_id":"a"}', '{"transaction_id":"a","extra":[{"b":1}]}']
+    rows = parse_transaction(spark.createDataFrame([(p,) for p in payloads], "payload string")).collect()
+    assert [r.reason for r in rows] == ["not_json", "not_json", "accepted", "accepted"]
+
+
+def test_a_table_without_batches_is_empty(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from shroud.streaming.sinks import read_batches
+
+    schema = StructType.fromDDL("id string, batch_id long")
+    assert read_batches(spark, f"{tmp_path}/none", schema).collect() == []
