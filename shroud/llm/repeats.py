@@ -31,7 +31,7 @@ LENGTH = 400
 #: Bytes of a gram: longer ones bring fewer strings together that share a short line only.
 GRAM = 120
 #: Starts in a block at most; bytes of text in a shard.
-BLOCK_STARTS, SHARD_BYTES = 1024, 4_000_000
+BLOCK_STARTS, SHARD_BYTES = 1024, 2_000_000
 #: Groups with more different blocks than this are split by further hashes.
 GROUP_BLOCKS = 1000
 _SEEDS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -112,7 +112,7 @@ def shard_repeats(blocks: list[bytes], length: int) -> list[tuple[int, int, int]
     """Runs of repeated starts in a shard: block, first start and the start after the last."""
     data = b"\0".join(blocks) + b"\0"
     bounds = np.cumsum([0] + [len(b) + 1 for b in blocks])
-    text = np.frombuffer(data, np.uint8).astype(np.int64) + 2
+    text = np.frombuffer(data, np.uint8).astype(np.uint16) + np.uint16(2)
     text[bounds[1:] - 1] = 1
     text[-1] = 0
     # Between blocks, the array's order and the bytes differ in the separators alone, which no

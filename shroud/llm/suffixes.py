@@ -26,7 +26,7 @@ def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _induce(text: np.ndarray, smaller: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """All suffixes in order, from the leftmost-smaller ones in order."""
     n = len(text)
-    array = np.full(n, -1, np.int64)
+    array = np.full(n, -1, np.int32)
     ranks, _, _ = _ranks(text[seeds[::-1]])
     array[bounds[1:][text[seeds[::-1]]] - 1 - ranks] = seeds[::-1]
 
@@ -104,10 +104,10 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     total = hashing.running(hashing.mix(text.astype(np.uint64) + np.uint64(1)))
     content = np.zeros(n, np.uint64)
     content[leftmost] = (total[ends] - total[leftmost]) * hashing.powers(n)[1][leftmost]
-    length = np.zeros(n, np.int64)
+    length = np.zeros(n, np.int32)
     length[leftmost] = ends - leftmost
     new = (content[rough[1:]] != content[rough[:-1]]) | (length[rough[1:]] != length[rough[:-1]])
-    names = np.zeros(n, np.int64)
+    names = np.zeros(n, np.int32)
     names[rough] = np.concatenate(([0], np.cumsum(new)))
     if new.all():
         return _induce(text, smaller, bounds, rough)
@@ -121,21 +121,21 @@ def common_prefixes(data: bytes, array: np.ndarray) -> tuple[np.ndarray, np.ndar
     byte by byte; each other one shares one byte less than the place before it.
     """
     n = len(array)
-    previous = np.full(n, -1, np.int64)
+    previous = np.full(n, -1, np.int32)
     previous[array[1:]] = array[:-1]
     padded = np.frombuffer(data + bytes(16), np.uint8)
     eight = np.ndarray((n + 8,), np.dtype("<u8"), buffer=padded, strides=(1,))
-    places = np.arange(n)
+    places = np.arange(n, dtype=np.int32)
     new = (previous <= 0) | (places == 0)
     new |= padded[places - 1] != padded[previous - 1]
     new[1:] |= previous[:-1] < 0
     active = np.flatnonzero(new & (previous >= 0))
-    shared = np.zeros(n, np.int64)
+    shared = np.zeros(n, np.int32)
     while len(active):
         a, b = active + shared[active], previous[active] + shared[active]
         differ = eight[a] ^ eight[b]
         low = differ & (~differ + np.uint64(1))
-        shared[active] += np.where(differ == 0, 8, np.log2(np.maximum(low, 1).astype(np.float64)).astype(np.int64) // 8)
+        shared[active] += np.where(differ == 0, 8, np.log2(np.maximum(low, 1).astype(np.float64)).astype(np.int32) // 8)
         active = active[(differ == 0) & (np.maximum(a, b) + 8 < n)]
     shared = np.minimum(shared, n - np.maximum(places, previous))
     source = np.maximum.accumulate(np.where(new, places, 0))
