@@ -9,8 +9,9 @@ JSON type: strings or numbers for the text fields (a number keeps its text), num
 ``bad_type``           a present field of the wrong JSON type, such as a quoted amount
 ``no_transaction_id``  NULL, missing or empty ``transaction_id``
 
-Spark's ``from_json`` ignores text after the first value and converts booleans and objects to
-text, so the payload is parsed as a one-element JSON array: the array makes the parser read to
+Spark's ``from_json`` rewrites numbers that it reads as text (``1.10`` to ``1.1``), so the numbers of
+text fields are put in quotes first. It also ignores text after the first value and converts
+booleans and objects to text, so the payload is parsed as a one-element JSON array: the array makes the parser read to
 the end. Payloads that parse cleanly into the typed schema are decided at once; the others are
 parsed again with VARIANT fields, which keep each field's JSON type for the checks. Clean
 payloads, nearly all of them, are parsed once; all parsing runs in the JVM.
@@ -44,6 +45,13 @@ _VARIANT_PAYLOAD = T.ArrayType(
 # White space as JSON defines it.
 JSON_SPACE = " \t\n\r"
 
+# A number that is the value of a text field. The quote that ends a key can't stand inside a string
+# without a backslash before it, so this never matches there.
+_TEXT_NUMBER = (
+    '("(?:' + "|".join(f for f in TRANSACTION_FIELDS if f not in TRANSACTION_NUMBER_FIELDS) + ')"[ \\t\\r\\n]*:[ \\t\\r\\n]*)'
+    "(-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \\t\\r\\n]*[,}])"
+)
+
 # JSON numbers parse to one of these variant types.
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -85,7 +93,7 @@ def parse_transaction(df: DataFrame, payload: str = "payload") -> DataFrame:
     runs only for the rows that need it.
     """
     p = F.col(payload)
-    wrapped = F.concat(F.lit("["), p, F.lit("]"))
+    wrapped = F.concat(F.lit("["), F.regexp_replace(p, _TEXT_NUMBER, '$1"$2"'), F.lit("]"))
     shape_ok = F.btrim(p, F.lit(JSON_SPACE)).startswith("{") & F.btrim(p, F.lit(JSON_SPACE)).endswith("}")
 
     # Text after the object can close the array itself ("{...}] x {}"). It can't close an object

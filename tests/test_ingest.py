@@ -20,12 +20,16 @@ def _no_constants(name):
     raise ValueError(name)
 
 
+class NumberText(str):
+    """A JSON number as written."""
+
+
 def brute_parse(payload):
     """The acceptance rules written out with Python's strict json module."""
     if payload is None or payload == "":
         return None, "empty"
     try:
-        obj = json.loads(payload, parse_constant=_no_constants)
+        obj = json.loads(payload, parse_constant=_no_constants, parse_int=NumberText, parse_float=NumberText)
     except ValueError:
         return None, "not_json"
     if not isinstance(obj, dict):
@@ -35,15 +39,15 @@ def brute_parse(payload):
         v = obj.get(k)
         if v is None:
             out[k] = None
-        elif isinstance(v, bool) or not isinstance(v, (str, int, float)):
+        elif isinstance(v, bool) or not isinstance(v, str):
             out[k], fits = None, False
         else:
-            out[k] = v if isinstance(v, str) else str(v)
+            out[k] = str(v)
     for k in NUMBERS:
         v = obj.get(k)
         if v is None:
             out[k] = None
-        elif isinstance(v, bool) or not isinstance(v, (int, float)):
+        elif isinstance(v, bool) or not isinstance(v, NumberText):
             out[k], fits = None, False
         else:
             out[k] = float(v)
@@ -89,6 +93,10 @@ CASES = [
     ('{"transaction_id":"a","amount":10,"z":1}', "accepted", {"amount": 10.0, "transaction_id": "a"}),
     ('{"transaction_id":"a","user_id":42,"amount":"x"}', "bad_type", {"user_id": "42", "amount": None}),
     ('{"transaction_id":"a","amount":"12.5"}', "bad_type", {"amount": None, "transaction_id": "a"}),
+    ('{"transaction_id": 1.10 ,"user_id":1E5,"meta":-0}', "accepted", {"transaction_id": "1.10", "user_id": "1E5", "meta": "-0"}),
+    ('{"transaction_id":' + "1234567890" * 5 + "}", "accepted", {"transaction_id": "1234567890" * 5}),
+    ('{"transaction_id":01}', "not_json", {"transaction_id": None}),
+    ('{"transaction_id":"\\"user_id\\":1.10,"}', "accepted", {"transaction_id": '"user_id":1.10,', "user_id": None}),
     ("{bad", "not_json", {}),
     ("[1]", "not_json", {}),
     ("{}", "no_transaction_id", {}),
