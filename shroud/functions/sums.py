@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT = "decimal(38,18)"
+#: Up to 10 digits before the point: 10 billion such values can be added without overflow.
+EXACT = "decimal(28,18)"
 
 
 def exact_sum(col: Column | str) -> Column:
     """Sum of a double column that does not depend on the order rows are added in.
 
     Floating-point addition is not associative, so a plain ``sum`` can change in its last bits
-    with the partitioning. Values are summed as ``decimal(38,18)`` instead and the total is
-    converted back to double. If any value cannot be held that way (NaN, infinity, or beyond
-    20 integer digits) or the decimal total overflows, the plain double sum is returned.
+    with the partitioning. Each value below 10 billion is summed as a decimal, and the total is
+    converted back to double. Larger values, NaN and infinity are added as doubles.
     """
     c = F.col(col) if isinstance(col, str) else col
     as_decimal = c.try_cast(EXACT)
-    lossy = F.count_if(c.isNotNull() & as_decimal.isNull())
-    exact = F.try_sum(as_decimal)
-    usable = (lossy == 0) & (exact.isNotNull() | (F.count(c) == 0))
-    return F.when(usable, exact.cast("double")).otherwise(F.sum(c))
+    rest = F.sum(F.when(as_decimal.isNull(), c))
+    exact = F.sum(as_decimal).cast("double")
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
