@@ -105,3 +105,16 @@ def test_search_blocks_give_the_same_result(spark, sf001):
     full = rows_of_spark(search.cosine_topk(corpus, queries), 17)
     sliced = rows_of_spark(search.cosine_topk(corpus, queries, screen_cells=7, broadcast_limit=4096), 17)
     assert full == sliced
+
+
+def test_approximate_search_does_not_depend_on_partitions(spark, tmp_path):
+    # Vectors made up for the test.
+    parts = [F.sin((F.col("id") + 1) * (i + 1) * 12.9898) for i in range(8)]
+    found = []
+    for n in (3, 7):
+        corpus = spark.range(0, 20_000, 1, n).select("id", F.array(*parts).cast("array<float>").alias("embedding"))
+        path = str(tmp_path / f"index-{n}")
+        search.ivf_index(corpus, path)
+        queries = corpus.filter("id % 1000 = 0").withColumnRenamed("id", "query_id")
+        found.append(sorted(map(tuple, search.cosine_topk_approx(path, queries, k=5).collect())))
+    assert found[0] == found[1] and len(found[0]) == 100
