@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shroud.operators import ingest, messages
 from shroud.schemas import DEFAULT_SALT
-from shroud.session import run_dir, spread
+from shroud.session import run_dir
 from shroud.sources.tables import events_as_transactions, read_table
 
 # Version order of a message and of a landing line: the latest one wins.
@@ -24,24 +24,24 @@ def parsed_messages(
 ) -> DataFrame:
     """``txn_messages`` with payload, parsed fields and reason; on request also the message
     key and the broker's create time (as ``create_time``)."""
-    messages = spread(read_table(spark, folder, "txn_messages")).withColumnRenamed("timestamp", "create_time")
+    messages = read_table(spark, folder, "txn_messages").withColumnRenamed("timestamp", "create_time")
     extra = ["create_time"] if with_create_time else []
     return ingest.parse_payloads(ingest.message_payloads(messages, with_key, extra))
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Non-blank ``txn_lines`` with payload, parsed fields and reason."""
-    return ingest.parse_payloads(ingest.line_payloads(spread(read_table(spark, folder, "txn_lines"))))
+    return ingest.parse_payloads(ingest.line_payloads(read_table(spark, folder, "txn_lines")))
 
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message payload as typed transaction fields, corrupt ones flagged."""
-    return ingest.parse_messages(spread(read_table(spark, folder, "txn_messages")))
+    return ingest.parse_messages(read_table(spark, folder, "txn_messages"))
 
 
 def parse_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank landing line as typed transaction fields, corrupt ones flagged."""
-    return ingest.parse_lines(spread(read_table(spark, folder, "txn_lines")))
+    return ingest.parse_lines(read_table(spark, folder, "txn_lines"))
 
 
 def _both_sources(spark: SparkSession, folder: str) -> DataFrame:

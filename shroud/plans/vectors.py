@@ -9,7 +9,7 @@ from shroud.operators import audits, collection
 from shroud.operators.chunks import ParquetChunkWriter, write_chunks
 from shroud.operators.embed import embed_text
 from shroud.schemas import DEFAULT_CHUNK_SIZE, DEFAULT_SALT
-from shroud.session import run_dir, spread
+from shroud.session import run_dir
 from shroud.sources.tables import events_as_transactions, read_table
 from shroud.streaming.jobs import configured_encoder, secure_documents
 
@@ -117,7 +117,7 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def embed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text embedded by the configured sentence encoder."""
-    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return docs.select("doc_id", embed_text("text", configured_encoder(spark, ENCODER_DIMS)).alias("embedding"))
 
 
@@ -147,7 +147,7 @@ def vectorize_events_batch(spark: SparkSession, folder: str, out: str | None = N
     not exist yet: the job never deletes an existing table.
     """
     target = out or run_dir(spark, "vectorize_events")
-    records = vectorize_events(spread(read_table(spark, folder, "events")), configured_encoder(spark, ENCODER_DIMS))
+    records = vectorize_events(read_table(spark, folder, "events"), configured_encoder(spark, ENCODER_DIMS))
     records.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

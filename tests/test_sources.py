@@ -68,13 +68,3 @@ def test_topic_jobs_need_the_kafka_connector(spark, tmp_path):
     options = kafka_options("broker.invalid:9092")
     with pytest.raises(Exception, match="(?i)kafka"):
         vectorize_topic(spark, options, JobPaths(str(tmp_path / "job")), "payments")
-
-
-def test_spread_only_touches_small_scans(spark):
-    from shroud.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(0, 1000, 1, 1)
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert spread(few)._jdf.rdd().getNumPartitions() == cores
-    assert spread(many) is many
