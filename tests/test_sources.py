@@ -68,3 +68,11 @@ def test_topic_jobs_need_the_kafka_connector(spark, tmp_path):
     options = kafka_options("broker.invalid:9092")
     with pytest.raises(Exception, match="(?i)kafka"):
         vectorize_topic(spark, options, JobPaths(str(tmp_path / "job")), "payments")
+
+
+def test_events_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
+    from shroud.plans import streams
+
+    events = spark.read.parquet(f"{sf0001}/events.parquet")
+    events.repartition(3).write.parquet(str(tmp_path / "events.parquet"))
+    assert streams.secure_documents_stream(spark, str(tmp_path)).count() == streams.secure_documents_stream(spark, sf0001).count() > 0
