@@ -34,17 +34,23 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, and one of repeated rows.
+
+    Only rows whose id occurs more than once are shuffled with their texts.
+    """
     others = near.near_duplicates(docs).filter("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    repeated = docs.groupBy(F.col("doc_id").alias("_repeated")).count().filter("count > 1")
+    same = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    once = kept.join(repeated, same, "left_anti")
+    return once.union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out long strings that occur more than once; drop documents that held nothing else."""
-    removed = repeats.remove_repeats(docs, length=PASSAGE_BYTES)
+    removed = repeats.remove_repeats(docs, length=PASSAGE_BYTES, whole_characters=True)
     changed = F.size("removed.spans") > 0
-    # A cut may leave part of a character at either side; those bytes go too.
-    text = F.when(changed, F.regexp_replace(F.decode(F.try_validate_utf8("removed.kept"), "UTF-8"), "�", "")).otherwise(F.col("text"))
+    text = F.when(changed, F.col("removed.kept").cast("string")).otherwise(F.col("text"))
     return removed.filter(~changed | (F.length("removed.kept") > 0)).select(*_with_text(docs, text, changed))
 
 

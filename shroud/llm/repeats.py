@@ -213,11 +213,24 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return copied_ranges.union(sorted_ranges)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def _whole_characters(raw: bytes, start: int, end: int) -> tuple[int, int]:
+    """The range widened to the characters that it cuts in half."""
+    inside = lambda i: i < len(raw) and raw[i] & 0xC0 == 0x80
+    while inside(start):
+        start -= 1
+    while inside(end):
+        end += 1
+    return start, end
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
+                   whole_characters: bool = False) -> DataFrame:
     """The documents with ``removed`` added: the ranges that repeats cover, and the bytes left.
 
     ``removed`` is a struct of ``n_bytes`` of the whole text, ``spans`` (in order, none touching the
-    next) and ``kept``, the remaining bytes. All other columns stay.
+    next) and ``kept``, the remaining bytes. All other columns stay. Repeats are compared as bytes and
+    may end inside a character; with ``whole_characters`` such a character goes too, so that ``kept``
+    is valid text.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     found = find_repeats(keyed, length).groupBy(F.col("id").alias("_of"), F.col("row").alias("_of_row")).agg(
@@ -233,7 +246,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             spans, kept, sizes = [], [], []
             for raw, ranges in zip(hashing.utf8(batch.column(at)), batch.column(len(own)).to_pylist()):
                 merged: list[list[int]] = []
-                for r in sorted((r["start"], r["end"]) for r in ranges or ()):
+                covered = [(r["start"], r["end"]) for r in ranges or ()]
+                if whole_characters:
+                    covered = [_whole_characters(raw, *r) for r in covered]
+                for r in sorted(covered):
                     if merged and r[0] <= merged[-1][1]:
                         merged[-1][1] = max(merged[-1][1], r[1])
                     else:

@@ -15,10 +15,12 @@ def test_stages_keep_clean_documents_and_remove_the_rest(spark, sf0001):
     passage = "é " + fresh("shared", 70)
     texts = {
         10**6: fresh("clean", 90), 10**6 + 1: fresh("copy", 90), 10**6 + 2: fresh("copy", 90) + " more",
-        10**6 + 3: fresh("one", 120) + passage, 10**6 + 4: fresh("two", 120) + passage,
+        # What follows the passage differs inside a character.
+        10**6 + 3: fresh("one", 120) + passage + "é end", 10**6 + 4: fresh("two", 120) + passage + "è end",
         10**6 + 5: fresh("test", 200) + " " + items[0], 10**6 + 6: "too short", 10**6 + 7: None,
+        10**6 + 8: fresh("twice", 90),
     }
-    rows = [(i, t, "en", None, len(t or "")) for i, t in texts.items()]
+    rows = [(i, t, "en", None, len(t or "")) for i, t in [*texts.items(), (10**6 + 8, texts[10**6 + 8])]]
     docs = source.union(spark.createDataFrame(rows, source.schema))
     result = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -29,6 +31,8 @@ def test_stages_keep_clean_documents_and_remove_the_rest(spark, sf0001):
     assert 10**6 + 2 not in result["near-duplicates"] and 10**6 + 1 in result["near-duplicates"]
     last = result["benchmark passages"]
     assert last[10**6].text == texts[10**6] and last[10**6].n_chars == len(texts[10**6])
+    assert last[10**6 + 8].text == texts[10**6 + 8]
+    assert last[10**6 + 3].text.endswith(" end") and last[10**6 + 4].text.endswith(" end")
     assert "shared30" not in last[10**6 + 3].text + last[10**6 + 4].text and "one118" in last[10**6 + 3].text
     assert last[10**6 + 5].text.startswith(fresh("test", 200)) and items[0][:60] not in last[10**6 + 5].text
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
