@@ -26,11 +26,17 @@ def _with_text(docs: DataFrame, text, changed) -> list:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that a quality rule rejects."""
-    measured = rules.measure(docs)
+    """Drop documents that a quality rule rejects.
+
+    The documents are measured once and stored with their measures; only those meet the labels.
+    """
+    # Columns that the rules don't read get neutral names, so that none clashes with the measures.
+    names = [c if c in ("doc_id", "text", "lang") else f"_{i}" for i, c in enumerate(docs.columns)]
+    measured = stored(rules.measure(docs.toDF(*names)), "measured")
     good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct()
     cutoffs = rules.choose_cutoffs(measured.select("doc_id", "lang", "measured").join(good, "doc_id", "left_semi"))
-    return rules.judge(measured, cutoffs).filter("verdict.kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = rules.judge(measured, cutoffs).filter("verdict.kept")
+    return kept.select(*[F.col(name).alias(c) for name, c in zip(names, docs.columns)])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
