@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 import warnings
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,12 +56,33 @@ def secure_documents(spark: SparkSession, folder: str, salt: str = DEFAULT_SALT)
     return secured.select("transaction_id", "anonymized_id", "amount", "currency", "audit_tag", "document")
 
 
-def publish_pseudonymized_messages(spark: SparkSession, folder: str, salt: str = DEFAULT_SALT) -> DataFrame:
-    """Secured transactions from events as messages keyed by pseudonym; no raw id leaves."""
+def _published(messages: DataFrame, send: Callable[[DataFrame], None] | None) -> DataFrame:
+    """The messages, after ``send`` delivered them all; an error of ``send`` fails the job.
+
+    What is sent is stored first, so that the rows returned, and those of a task that sends again,
+    are the very messages sent: encrypting anew would give other tokens.
+    """
+    if send is None:
+        return messages
+    target = run_dir(messages.sparkSession, "published")
+    messages.write.parquet(target)
+    stored = messages.sparkSession.read.schema(messages.schema).parquet(target)
+    send(stored)
+    return stored
+
+
+def publish_pseudonymized_messages(
+    spark: SparkSession, folder: str, salt: str = DEFAULT_SALT, send: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Secured transactions from events as messages keyed by pseudonym; no raw id leaves.
+
+    ``send`` publishes them, for example :func:`shroud.sources.kafka.write_kafka` with its options
+    bound; without it the messages are only returned.
+    """
     tx = events_as_transactions(read_table(spark, folder, "events"), with_email=False)
     secured = privacy.pseudonymize(tx, {"user_id": "anonymized_id"}, salt)
     fields = ["transaction_id", "anonymized_id", "amount", "currency", "timestamp", "meta"]
-    return to_messages(secured, key="anonymized_id", fields=fields)
+    return _published(to_messages(secured, key="anonymized_id", fields=fields), send)
 
 
 def _encrypted_transactions(spark: SparkSession, folder: str, key: str | None) -> DataFrame:
@@ -68,9 +90,14 @@ def _encrypted_transactions(spark: SparkSession, folder: str, key: str | None) -
     return privacy.encrypt_columns(tx, {"email": "email_enc"}, fernet_key(spark, key))
 
 
-def publish_encrypted_messages(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    """Transactions from events with the email encrypted, as messages keyed by raw user id."""
-    return to_messages(_encrypted_transactions(spark, folder, key), key="user_id")
+def publish_encrypted_messages(
+    spark: SparkSession, folder: str, key: str | None = None, send: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Transactions from events with the email encrypted, as messages keyed by raw user id.
+
+    ``send`` publishes them, as in :func:`publish_pseudonymized_messages`.
+    """
+    return _published(to_messages(_encrypted_transactions(spark, folder, key), key="user_id"), send)
 
 
 def publish_encrypted_lines(

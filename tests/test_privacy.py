@@ -331,3 +331,27 @@ def test_secrets_redacted_from_plans(spark):
             spark.conf.set(name, before)
     assert "a-long-made-up-salt".encode().hex().upper() not in plan.upper()
     assert key.encryption.hex().upper() not in plan.upper()
+
+
+def test_published_messages_are_sent_and_returned_alike(spark, sf0001):
+    sent = []
+    out = jobs.publish_encrypted_messages(spark, sf0001, jobs.SAMPLE_KEY, send=lambda m: sent.extend(m.collect()))
+    assert len(sent) == spark.read.parquet(f"{sf0001}/events.parquet").count()
+    assert sorted(map(repr, sent)) == sorted(map(repr, out.collect()))
+
+
+def test_a_failed_send_fails_the_job(spark, sf0001):
+    def refuse(messages):
+        raise ConnectionError("no broker")
+
+    with pytest.raises(ConnectionError):
+        jobs.publish_pseudonymized_messages(spark, sf0001, send=refuse)
+
+
+def test_encrypted_customer_names_decrypt(spark, sf0001):
+    secured = jobs.encrypt_customer_fields(spark, sf0001, jobs.SAMPLE_KEY)
+    assert "c_name" not in secured.columns
+    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    plain = decrypt_column(secured, "c_name_enc", key, out="name", status="status")
+    source = spark.read.parquet(f"{sf0001}/customer.parquet").select("c_custkey", "c_name")
+    assert sorted(map(tuple, plain.select("c_custkey", "name").collect())) == sorted(map(tuple, source.collect()))
