@@ -32,6 +32,7 @@ _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b
 _STAND_INS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 _MARKS = (".", ",", ";", ":", "!", "?")
 _cut = re.compile(r"(?<=\S) ").split
+_lines = re.compile(r"(?<=\S)\n(?=\S)").split
 
 
 class _Words(dict):
@@ -46,9 +47,10 @@ class _Words(dict):
         self.encoder, self.lead = encoder, lead
 
     def __missing__(self, word: str) -> bytes:
-        head, feed, tail = word.partition("\n")
-        if feed and head and tail and not head[-1].isspace() and not tail[0].isspace():
-            return self[head] + self.encoder.line_feed + self.encoder.bare[tail]
+        if "\n" in word:
+            head, *lines = _lines(word)
+            if lines:
+                return self.encoder.line_feed.join([self[head], *map(self.encoder.bare.__getitem__, lines)])
         if word.isalpha():
             ids = self.encoder.piece(self.lead + word)
         elif word[-1:] in _MARKS and word[:-1].isalpha():

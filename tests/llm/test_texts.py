@@ -96,6 +96,13 @@ def test_spliced_chunks_equal_one_encoding(tokenizer_json):
         assert encoder.encode_long(text, rng.choice([5, 16, 40]), rng.choice([1, 4])) == whole
 
 
+def test_many_lines_without_spaces(tokenizer_json):
+    encoder = tokens.Encoder(tokenizer_json)
+    lines = "\n".join(f"{i}é" for i in range(5000))
+    for text in (lines, "first " + lines, lines + "\n\n" + lines, "\n" + lines + "\n"):
+        assert encoder.encode(text) == encoder.ids(text)
+
+
 def test_packing_keeps_every_token_once(spark, tokenizer_json):
     rng = random.Random(4)
     texts = odd_texts() + [sentence(rng, rng.randint(0, 400)) for _ in range(150)]
