@@ -9,6 +9,9 @@ stand; neighbouring starts with the same hash form one block of text. Then:
 2. The remaining blocks, mostly the edges of repeated passages, are gathered by group into shards.
    Each shard gets a suffix array by induced sorting and permuted common prefixes; a start is a
    repeat if it shares ``LENGTH`` bytes with its neighbour in order.
+3. Groups of very many different blocks, as around a footer that is common but too short to be a
+   repeat, fit no shard. There each start is dealt out by a 128-bit hash of its ``LENGTH`` bytes
+   and is a repeat if another start has the same; such rows are compared in passing, never held.
 
 Matches never cross texts. All copies of a repeat are reported, the first included. Null texts are
 empty. Repeated rows are texts of their own, so all of a long one repeats.
@@ -32,9 +35,11 @@ LENGTH = 400
 GRAM = 120
 #: Starts in a block at most; bytes of text in a shard.
 BLOCK_STARTS, SHARD_BYTES = 1024, 2_000_000
-#: Groups with more different blocks than this are split by further hashes.
+#: Groups with more different blocks than this are compared start by start, without their texts.
 GROUP_BLOCKS = 1000
-_SEEDS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+#: Rows given on at once, about.
+BATCH_ROWS = 50_000
+_SEEDS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -128,52 +133,72 @@ def shard_repeats(blocks: list[bytes], length: int) -> list[tuple[int, int, int]
     return list(zip(block.tolist(), (edges[::2] - bounds[block]).tolist(), (edges[1::2] - bounds[block]).tolist()))
 
 
+def window_marks(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of every string of ``length`` bytes."""
+    data = np.frombuffer(text, np.uint8).astype(np.uint64)
+    return tuple(hashing.windows(hashing.mix(data + np.uint64(seed)), length).view(np.int64) for seed in _SEEDS)
+
+
 def _texts_of_blocks(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The text of each wanted block; blocks of crowded groups are cut further and get a finer group."""
+    """The text of each wanted block; for blocks of crowded groups a row per start, with its marks alone."""
     kind = docs.schema["id"].dataType.simpleString()
     by_doc = wanted.groupBy(F.col("id").alias("of"), F.col("row").alias("of_row")).agg(
         F.collect_list(F.struct("start", "starts", "least", "crowded")).alias("blocks"))
     joined = docs.join(by_doc, F.col("id").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")))
 
-    def refine(text: bytes, starts: int, group: int):
-        grams = _byte_grams(np.frombuffer(text, np.uint8), length)
-        finer = np.zeros(starts, np.uint64)
-        for seed in _SEEDS:
-            finer = hashing.mix(finer ^ sliding_least(hashing.mix(grams ^ np.uint64(seed)), length - min(GRAM, length // 3) + 1)[:starts])
-        edges = [0, *(np.flatnonzero(finer[1:] != finer[:-1]) + 1).tolist(), starts]
-        for a, b in zip(edges, edges[1:]):
-            yield a, text[a : b + length - 1], int(finer[a].view(np.int64)) ^ group
-
     def run(batches):
         for batch in batches:
-            rows, starts, groups, texts = [], [], [], []
+            rows, starts, groups, marks, texts = held = [], [], [], [], []
+
+            def taken():
+                at = pa.array(rows, pa.int64())
+                out = pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(starts, pa.int64()), pa.array(groups, pa.int64()),
+                     pa.array(marks, pa.int64()), pa.array(texts, pa.binary())], names=["id", "row", "start", "group", "mark", "text"])
+                for values in held:
+                    values.clear()
+                return out
+
             for i, (raw, blocks) in enumerate(zip(hashing.utf8(batch.column(2)), batch.column(3).to_pylist())):
                 for b in blocks:
-                    text = raw[b["start"] : b["start"] + b["starts"] + length - 1]
-                    parts = refine(text, b["starts"], b["least"]) if b["crowded"] else [(0, text, b["least"])]
-                    for offset, part, group in parts:
-                        rows.append(i)
-                        starts.append(b["start"] + offset)
-                        groups.append(group)
-                        texts.append(part)
-            at = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(starts, pa.int64()),
-                 pa.array(groups, pa.int64()), pa.array(texts, pa.binary())], names=["id", "row", "start", "group", "text"])
+                    n, text = 1, raw[b["start"] : b["start"] + b["starts"] + length - 1]
+                    if b["crowded"]:
+                        n = b["starts"]
+                        group, mark = window_marks(text, length)
+                        groups += group.tolist()
+                        marks += mark.tolist()
+                        texts += [None] * n
+                    else:
+                        groups.append(b["least"])
+                        marks.append(None)
+                        texts.append(text)
+                    rows += [i] * n
+                    starts += range(b["start"], b["start"] + n)
+                    if len(rows) >= BATCH_ROWS:
+                        yield taken()
+            yield taken()
 
     return joined.select("id", "row", "text", "blocks").mapInArrow(
-        run, f"id {kind}, row long, start long, group long, text binary")
+        run, f"id {kind}, row long, start long, group long, mark long, text binary")
+
+
+def _same_marks(rows: pa.RecordBatch) -> np.ndarray:
+    """Which of the sorted rows have the marks of a neighbour."""
+    group, mark = (rows.column(i).to_numpy() for i in (3, 4))
+    same = np.zeros(len(group) + 1, bool)
+    same[1:-1] = (group[1:] == group[:-1]) & (mark[1:] == mark[:-1])
+    return same[1:] | same[:-1]
 
 
 def _sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """The repeated byte ranges of blocks, shard by shard."""
+    """The repeated byte ranges of blocks, shard by shard, and of marked starts, in passing."""
     kind = texts.schema["id"].dataType.simpleString()
 
     def run(batches):
-        held, group = [], None
+        held, group, last = [], None, None
 
         def ranges(rows):
-            found = shard_repeats([r[4] for r in rows], length)
+            found = shard_repeats([r[5] for r in rows], length)
             return pa.RecordBatch.from_arrays([
                 pa.array([rows[b][0] for b, _, _ in found], id_type), pa.array([rows[b][1] for b, _, _ in found], pa.int64()),
                 pa.array([rows[b][2] + first for b, first, _ in found], pa.int64()),
@@ -182,17 +207,26 @@ def _sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
         size, id_type = 0, None
         for batch in batches:
             id_type = batch.schema.types[0]
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            marked = batch.filter(batch.column(4).is_valid())
+            if marked.num_rows:
+                # The last row comes again before the next ones; that it may be reported twice does no harm.
+                marked = marked if last is None else pa.concat_batches([last, marked])
+                last = marked.slice(marked.num_rows - 1)
+                hit = marked.filter(pa.array(_same_marks(marked)))
+                start = hit.column(2).to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [hit.column(0), hit.column(1), hit.column(2), pa.array(start + length)], names=["id", "row", "start", "end"])
+            for row in zip(*(c.to_pylist() for c in batch.filter(batch.column(4).is_null()).columns)):
                 if size >= SHARD_BYTES and row[3] != group:
                     yield ranges(held)
                     held, size = [], 0
                 group = row[3]
                 held.append(row)
-                size += len(row[4])
+                size += len(row[5])
         if held:
             yield ranges(held)
 
-    return texts.repartition("group").sortWithinPartitions("group").mapInArrow(
+    return texts.repartition("group").sortWithinPartitions("group", "mark").mapInArrow(
         run, f"id {kind}, row long, start long, end long")
 
 

@@ -54,3 +54,17 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, ["z" * 30 + "y" * 30, None])
     assert [r.removed.kept for r in repeats.remove_repeats(docs.union(docs), length=50).collect()] == [b""] * 4
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_common_short_footer_fills_no_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_BLOCKS", 50)
+    rng, held = random.Random(3), []
+    text = lambda n: "".join(rng.choice("abcdefg é\n") for _ in range(n))
+    footer, passage = "".join(rng.choice("hijk") for _ in range(350)), "".join(rng.choice("lmno") for _ in range(420))
+    texts = [text(500) + (passage if i % 3 == 0 else footer) + text(i % 2 * 200) for i in range(600)]
+    compare = repeats._sorted_repeats
+    monkeypatch.setattr(repeats, "_sorted_repeats", lambda rows, length: held.append(rows) or compare(rows, length))
+    found = {r.doc_id: r.removed.kept for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(600)] == [kept for kept, _ in by_hand(texts, 400)]
+    largest = held[0].groupBy("group").agg({"text": "count"}).agg({"count(text)": "max"}).first()[0]
+    assert (largest or 0) <= 50
