@@ -163,13 +163,16 @@ def test_licenses_match_all_lines_and_places(spark):
         assert row.matches == pytest.approx(best)
 
 
-def test_leaks_match_every_window(spark):
+@pytest.mark.parametrize(("max_windows", "piece_words"), [(leaks.MAX_WINDOWS, leaks.PIECE_WORDS), (12, 3)])
+def test_leaks_match_every_window(spark, monkeypatch, max_windows, piece_words):
+    monkeypatch.setattr(leaks, "PIECE_WORDS", piece_words)
     rng = random.Random(7)
     passages = [" ".join(f"{w}{rng.randint(0, 99)}" for w in "abcdefghijklmnopqrst") for _ in range(5)]
     items = [(1, passages[0]), (1, passages[0]), (2, passages[1][:20]), (10, passages[2]), (None, passages[3]), (4, None), (5, "!?")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     texts = odd_texts() + [f"{sentence(rng, 5)}{rng.choice(passages)[rng.randint(0, 30):].upper()}!{sentence(rng, 4)}" for _ in range(60)]
-    index = leaks.window_index(benchmark)
+    index = leaks.window_index(benchmark, max_windows=max_windows)
+    assert (index.parts > 1) == (max_windows == 12)
     docs = documents(spark, texts)
     cleaned = {r.doc_id: r.text for r in leaks.remove_leaks(docs, index, max_share=1.0).collect()}
     for row in leaks.find_leaks(docs, index).collect():
@@ -189,8 +192,6 @@ def test_leaks_match_every_window(spark):
         else:
             assert WORD.findall(lower(cleaned[row.doc_id])) == [w for i, w in enumerate(words) if i not in hit]
     assert leaks.remove_leaks(docs.limit(0), index).count() == 0
-    with pytest.raises(ValueError):
-        leaks.window_index(benchmark, max_windows=1)
 
 
 def test_repeated_chunks_leave_one_copy(spark):
