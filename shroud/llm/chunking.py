@@ -6,8 +6,8 @@ compared by 128-bit digest over all documents. The first occurrence of each chun
 then smallest place) is kept, every later one is cut out.
 
 Null texts have no chunks and stay null. The last chunk of a text may be short; one under
-``MIN_SIZE`` bytes counts as repeated only in texts that hold nothing else. Rows with the same id
-are taken for copies of one document.
+``MIN_SIZE`` bytes is compared together with the chunk before it, so that copies go as a whole and
+common last words stay. Rows with the same id are taken for copies of one document.
 """
 
 from __future__ import annotations
@@ -73,14 +73,14 @@ def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
                 rows, starts, sizes, digests = [], [], [], []
                 bounds = bounds.tolist()
                 for doc, cuts in enumerate(cut_points(data, bounds)):
-                    at = bounds[doc]
+                    before = at = bounds[doc]
                     for end in cuts:
-                        if end - at >= MIN_SIZE or len(cuts) == 1:
-                            rows.append(first + doc)
-                            starts.append(at - bounds[doc])
-                            sizes.append(end - at)
-                            digests.append(hashlib.blake2b(data[at:end], digest_size=16).digest())
-                        at = end
+                        compared = data[at if end - at >= MIN_SIZE else before : end]
+                        rows.append(first + doc)
+                        starts.append(at - bounds[doc])
+                        sizes.append(end - at)
+                        digests.append(hashlib.blake2b(compared, digest_size=16).digest())
+                        before, at = at, end
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(sizes, pa.int32()),
                      pa.array(digests, pa.binary())], names=["doc", "start", "length", "digest"])

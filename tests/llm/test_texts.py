@@ -209,6 +209,13 @@ def test_repeated_chunks_leave_one_copy(spark):
         assert rows[i].n_bytes == len((text or "").encode())
 
 
+def test_copies_of_any_length_become_empty(spark):
+    rng = random.Random(10)
+    texts = ["".join(rng.choice("abcdefgh \n") for _ in range(n)) + " The end." for n in range(0, 600, 3)]
+    rows = {r.doc_id: r.text for r in chunking.remove_repeats(documents(spark, texts + texts)).collect()}
+    assert [rows[i] for i in range(len(rows))] == texts + [""] * len(texts)
+
+
 def test_gear_hash_is_the_rolling_one():
     data = np.frombuffer(random.Random(9).randbytes(300), np.uint8)
     h, want = 0, []
