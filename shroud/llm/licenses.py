@@ -1,10 +1,9 @@
 """License notices in documents, by an exact set-similarity join with notice templates.
 
-A text block (a line) matches a template when it holds at least ``threshold`` of the template's
-distinct words. The join is exact: template words are ordered by how many documents hold them,
-rarest first, so a matching block must hold one of a template's first few words (prefix filter),
-have enough words of the template's vocabulary (length filter), and meet the template early enough
-in that order for the rest to suffice (positional filter). What passes is verified on the words.
+A template matches where a run of at most ``ROOM`` times its words, over any line breaks, holds at
+least ``threshold`` of its distinct words. The join is exact: template words are ordered by how many documents
+hold them, rarest first, so a match must hold one of a template's first few words (prefix filter).
+Only the words around those are compared.
 
 Next to the templates, phrases mark a license wherever their words stand in a row. Words are
 lower-cased (A-Z) runs of ASCII letters, digits and non-ASCII characters. Null and empty texts have
@@ -36,38 +35,36 @@ TEMPLATES = {
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
     "all-rights-reserved": ["all rights reserved"],
 }
-THRESHOLD = 0.8
+THRESHOLD, ROOM = 0.8, 2
 
 
 class TemplateIndex:
     """Templates as word sets in one global order, with the words that open each one's prefix."""
 
     def __init__(self, templates: dict[str, list[str]], threshold: float, frequency: dict[str, int]):
-        self.threshold = threshold
         self.templates = []
-        self.prefixes: dict[str, list[tuple[int, int]]] = {}
+        self.prefixes: dict[str, list[int]] = {}
         for label, texts in sorted(templates.items()):
             for text in texts:
                 words = sorted(set(text.split()), key=lambda w: (frequency.get(w, 0), w))
                 need = math.ceil(threshold * len(words) - 1e-9)
-                for position, word in enumerate(words[: len(words) - need + 1]):
-                    self.prefixes.setdefault(word, []).append((len(self.templates), position))
-                self.templates.append((label, frozenset(words), need))
+                for word in words[: len(words) - need + 1]:
+                    self.prefixes.setdefault(word, []).append(len(self.templates))
+                self.templates.append((label, frozenset(words), need, ROOM * len(text.split())))
+        self.reach = max((t[-1] for t in self.templates), default=0)
 
-    def match(self, words: set[str]) -> dict[str, float]:
-        """The contained share of each label's best template that reaches the threshold."""
+    def match(self, words: list[str], at: int) -> dict[str, float]:
+        """The share found of each label's best template that matches around the word at ``at``."""
         found: dict[str, float] = {}
-        first: dict[int, int] = {}
-        for word in words & self.prefixes.keys():
-            for template, position in self.prefixes[word]:
-                first[template] = min(position, first.get(template, position))
-        for template, position in first.items():
-            label, wanted, need = self.templates[template]
-            if len(words) < need or len(wanted) - position < need:
-                continue
-            shared = len(words & wanted)
-            if shared >= need:
-                found[label] = max(found.get(label, 0.0), shared / len(wanted))
+        for template in self.prefixes.get(words[at], ()):
+            label, wanted, need, room = self.templates[template]
+            last: dict[str, int] = {}
+            for i in range(max(0, at - room + 1), min(len(words), at + room)):
+                if words[i] in wanted:
+                    last[words[i]] = i
+                    held = sum(place > i - room for place in last.values())
+                    if held >= need:
+                        found[label] = max(found.get(label, 0.0), held / len(wanted))
         return found
 
 
@@ -111,6 +108,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     openings = sorted(index.prefixes.keys() | {p.split()[-1] for p in phrases})
     wanted = np.sort(_hashes(openings))
     endings = [(p.encode().split(), label) for p, label in phrases.items()]
+    opening, reach = {w.encode() for w in index.prefixes}, index.reach
     fold = bytes(32 if b in hashing.NOT_ALPHANUMERIC else b + 32 if 65 <= b < 91 else b for b in range(256))
 
     def scan(batches):
@@ -123,7 +121,6 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
                 at = np.flatnonzero(wanted[place] == hashes)
                 docs_of = np.searchsorted(bounds, starts[at], side="right") - 1
                 found = [([], set(), {}) for _ in range(last - first)]
-                seen = -1
                 for i, doc in zip(at.tolist(), docs_of.tolist()):
                     places, labels, matches = found[doc]
                     for words, label in endings:
@@ -131,11 +128,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
                         if begin >= word_bounds[doc] and data[starts[begin] : ends[i]].translate(fold).split() == words:
                             places.append(begin - int(word_bounds[doc]))
                             labels.add(label)
-                    if starts[i] >= seen:  # each line once
-                        line = data.rfind(b"\n", 0, starts[i]) + 1
-                        seen = data.find(b"\n", starts[i])
-                        words = set(data[line:seen].translate(fold).decode().split(" "))
-                        for label, share in shared.value.match(words - {""}).items():
+                    low, high = max(i - reach, int(word_bounds[doc])), min(i + reach, int(word_bounds[doc + 1]))
+                    if data[starts[i] : ends[i]].translate(fold) in opening:
+                        words = data[starts[low] : ends[high - 1]].translate(fold).decode().split(" ")
+                        before = len(data[starts[low] : starts[i]].translate(fold).split())
+                        for label, share in shared.value.match([w for w in words if w], before).items():
                             matches[label] = max(share, matches.get(label, 0.0))
                 rows += [(int(n), *f) for n, f in zip(np.diff(word_bounds), found)]
             yield pa.RecordBatch.from_arrays([

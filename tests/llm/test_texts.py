@@ -139,24 +139,29 @@ def test_closest_subset_matches_all_subsets():
         assert sum(length * n for length, n in taken.items()) == max(s for s in sums if s <= room)
 
 
-def test_licenses_match_all_lines_and_places(spark):
+def test_licenses_match_all_runs_and_places(spark):
     notices = ["Released under the MIT License.", "mit license mit license", "Under the MIT\nLicense",
                "Licensed under the Apache License, Version 2.0.", "the GNU General Public License version 3 under",
-               "This work is licensed under GNU General Public License version 3", "rights reserved: all", "commit licenses"]
+               "This work is licensed under GNU General Public License version 3", "rights reserved: all", "commit licenses",
+               "Redistribution and use in source and binary forms, with or without\nmodification, are permitted", "All rights\nreserved"]
     rng = random.Random(6)
     texts = odd_texts() + notices + [sentence(rng, 9) + "\n" + rng.choice(notices) + "\n" + sentence(rng, 5) for _ in range(40)]
-    for row in licenses.find_licenses(documents(spark, texts)).collect():
+    every = [(label, t.split()) for label, templates in licenses.TEMPLATES.items() for t in templates]
+    rows = licenses.find_licenses(documents(spark, texts)).collect()
+    labels = {texts[r.doc_id]: set(r.matches) for r in rows}
+    assert [labels[t] for t in notices[-2:]] == [{"bsd"}, {"all-rights-reserved"}]
+    for row in rows:
         text = lower(texts[row.doc_id])
         words = WORD.findall(text)
         places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words))
                   if words[i : i + len(phrase.split())] == phrase.split()]
         best = {}
-        for line in text.split("\n"):
-            for label, templates in licenses.TEMPLATES.items():
-                for template in map(set, map(str.split, templates)):
-                    share = len(template & set(WORD.findall(line))) / len(template)
-                    if share >= licenses.THRESHOLD:
-                        best[label] = max(share, best.get(label, 0))
+        for label, wanted in every:
+            for i in range(len(words)):
+                held = set(words[i : i + licenses.ROOM * len(wanted)])
+                share = len(held & set(wanted)) / len(set(wanted))
+                if share >= licenses.THRESHOLD:
+                    best[label] = max(share, best.get(label, 0))
         assert row.n_words == len(words)
         assert row.places == sorted(i for i, _ in places)
         assert set(row.phrase_labels) == {label for _, label in places}
