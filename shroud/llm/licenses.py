@@ -1,7 +1,9 @@
 """License notices in documents, by an exact set-similarity join with notice templates.
 
 A template matches where a run of at most ``ROOM`` times its words, over any line breaks, holds at
-least ``threshold`` of its distinct words. The join is exact: template words are ordered by how many documents
+least ``threshold`` of its distinct words, with all that name the license (``NAMES``). Where another
+template has the same words and more, none of the further ones may stand in the run: a notice for
+CC BY-NC is none for CC BY. The join is exact: template words are ordered by how many documents
 hold them, rarest first, so a match must hold one of a template's first few words (prefix filter).
 Only the words around those are compared.
 
@@ -31,10 +33,15 @@ TEMPLATES = {
             "this program is free software you can redistribute it and or modify it under the terms of the gnu"],
     "cc-by-nc": ["licensed under cc by nc 4 0"],
     "cc-by-sa": ["licensed under cc by sa 4 0"],
+    "cc-by-nd": ["licensed under cc by nd 4 0"],
+    "cc-by-nc-sa": ["licensed under cc by nc sa 4 0"],
+    "cc-by-nc-nd": ["licensed under cc by nc nd 4 0"],
     "cc-by": ["licensed under cc by 4 0"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
     "all-rights-reserved": ["all rights reserved"],
 }
+#: Words that tell licenses apart: a template that has them matches only with them.
+NAMES = frozenset(["mit", "apache", "gnu", "cc", "by", "nc", "sa", "nd"])
 THRESHOLD, ROOM = 0.8, 2
 
 
@@ -44,27 +51,34 @@ class TemplateIndex:
     def __init__(self, templates: dict[str, list[str]], threshold: float, frequency: dict[str, int]):
         self.templates = []
         self.prefixes: dict[str, list[int]] = {}
+        sets = [frozenset(text.split()) for texts in templates.values() for text in texts]
         for label, texts in sorted(templates.items()):
             for text in texts:
                 words = sorted(set(text.split()), key=lambda w: (frequency.get(w, 0), w))
                 need = math.ceil(threshold * len(words) - 1e-9)
                 for word in words[: len(words) - need + 1]:
                     self.prefixes.setdefault(word, []).append(len(self.templates))
-                self.templates.append((label, frozenset(words), need, ROOM * len(text.split())))
+                own = frozenset(words)
+                others = frozenset().union(*[s - own for s in sets if s > own])
+                self.templates.append((label, own, own & NAMES, others, need, ROOM * len(text.split())))
         self.reach = max((t[-1] for t in self.templates), default=0)
 
     def match(self, words: list[str], at: int) -> dict[str, float]:
         """The share found of each label's best template that matches around the word at ``at``."""
         found: dict[str, float] = {}
         for template in self.prefixes.get(words[at], ()):
-            label, wanted, need, room = self.templates[template]
+            label, wanted, names, others, need, room = self.templates[template]
             last: dict[str, int] = {}
+            barred = -1
             for i in range(max(0, at - room + 1), min(len(words), at + room)):
-                if words[i] in wanted:
+                if words[i] in others:
+                    barred = i
+                elif words[i] in wanted:
                     last[words[i]] = i
-                    held = sum(place > i - room for place in last.values())
-                    if held >= need:
-                        found[label] = max(found.get(label, 0.0), held / len(wanted))
+                    first = max(barred, i - room) + 1
+                    held = [w for w, place in last.items() if place >= first]
+                    if len(held) >= need and names.issubset(held):
+                        found[label] = max(found.get(label, 0.0), len(held) / len(wanted))
         return found
 
 

@@ -143,13 +143,14 @@ def test_licenses_match_all_runs_and_places(spark):
     notices = ["Released under the MIT License.", "mit license mit license", "Under the MIT\nLicense",
                "Licensed under the Apache License, Version 2.0.", "the GNU General Public License version 3 under",
                "This work is licensed under GNU General Public License version 3", "rights reserved: all", "commit licenses",
+               "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0. Pictures: CC BY-SA 4.0", "Released under the BSD License",
                "Redistribution and use in source and binary forms, with or without\nmodification, are permitted", "All rights\nreserved"]
     rng = random.Random(6)
     texts = odd_texts() + notices + [sentence(rng, 9) + "\n" + rng.choice(notices) + "\n" + sentence(rng, 5) for _ in range(40)]
     every = [(label, t.split()) for label, templates in licenses.TEMPLATES.items() for t in templates]
     rows = licenses.find_licenses(documents(spark, texts)).collect()
     labels = {texts[r.doc_id]: set(r.matches) for r in rows}
-    assert [labels[t] for t in notices[-2:]] == [{"bsd"}, {"all-rights-reserved"}]
+    assert [labels[t] for t in notices[-5:]] == [{"cc-by-nc"}, {"cc-by", "cc-by-sa"}, set(), {"bsd"}, {"all-rights-reserved"}]
     for row in rows:
         text = lower(texts[row.doc_id])
         words = WORD.findall(text)
@@ -157,10 +158,14 @@ def test_licenses_match_all_runs_and_places(spark):
                   if words[i : i + len(phrase.split())] == phrase.split()]
         best = {}
         for label, wanted in every:
+            others = {w for _, t in every if set(t) > set(wanted) for w in t} - set(wanted)
             for i in range(len(words)):
                 held = set(words[i : i + licenses.ROOM * len(wanted)])
+                if held & others:
+                    run = words[i : i + licenses.ROOM * len(wanted)]
+                    held = set(run[: min(run.index(w) for w in held & others)])
                 share = len(held & set(wanted)) / len(set(wanted))
-                if share >= licenses.THRESHOLD:
+                if share >= licenses.THRESHOLD and licenses.NAMES & set(wanted) <= held:
                     best[label] = max(share, best.get(label, 0))
         assert row.n_words == len(words)
         assert row.places == sorted(i for i, _ in places)
