@@ -15,8 +15,9 @@ from shroud.llm.queries import tokenizer_json
 from shroud.llm.storage import stored
 from shroud.sources.tables import read_table
 
-#: Repeated strings of this many bytes go: about 40 words, shorter than any passage worth its name.
-PASSAGE_BYTES = 256
+#: Repeated strings of this many bytes or words go. Words may be short: 51 take 101 bytes at least,
+#: and 152 to 340 in most texts.
+PASSAGE_BYTES, PASSAGE_WORDS = 256, 51
 
 
 def _with_text(docs: DataFrame, text, changed) -> list:
@@ -54,7 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out long strings that occur more than once; drop documents that held nothing else."""
-    removed = repeats.remove_repeats(docs, length=PASSAGE_BYTES, whole_characters=True)
+    removed = repeats.remove_repeats(docs, length=2 * PASSAGE_WORDS - 1, whole_characters=True, least=(PASSAGE_BYTES, PASSAGE_WORDS))
     changed = F.size("removed.spans") > 0
     text = F.when(changed, F.col("removed.kept").cast("string")).otherwise(F.col("text"))
     return removed.filter(~changed | (F.length("removed.kept") > 0)).select(*_with_text(docs, text, changed))

@@ -258,13 +258,13 @@ def _whole_characters(raw: bytes, start: int, end: int) -> tuple[int, int]:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                   whole_characters: bool = False) -> DataFrame:
+                   whole_characters: bool = False, least: tuple[int, int] = (0, 0)) -> DataFrame:
     """The documents with ``removed`` added: the ranges that repeats cover, and the bytes left.
 
     ``removed`` is a struct of ``n_bytes`` of the whole text, ``spans`` (in order, none touching the
     next) and ``kept``, the remaining bytes. All other columns stay. Repeats are compared as bytes and
     may end inside a character; with ``whole_characters`` such a character goes too, so that ``kept``
-    is valid text.
+    is valid text. Only ranges of at least so many bytes or so many words as ``least`` says are removed.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     found = find_repeats(keyed, length).groupBy(F.col("id").alias("_of"), F.col("row").alias("_of_row")).agg(
@@ -288,6 +288,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         merged[-1][1] = max(merged[-1][1], r[1])
                     else:
                         merged.append(list(r))
+                merged = [m for m in merged if m[1] - m[0] >= least[0] or len(raw[m[0] : m[1]].split()) >= least[1]]
                 edges = [0, *(e for m in merged for e in m), len(raw)]
                 spans.append([{"start": a, "end": b} for a, b in merged])
                 kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from shroud.llm.storage import stored
+from tests.llm.samples import documents
 
 
 def test_stages_keep_clean_documents_and_remove_the_rest(spark, sf0001):
@@ -41,3 +42,13 @@ def test_stages_keep_clean_documents_and_remove_the_rest(spark, sf0001):
 
 def test_odd_tables_pass_all_stages(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_passages_of_short_words_go_and_short_lines_stay(spark, sf0001):
+    fresh = lambda tag: " ".join(f"{tag}{i}" for i in range(90))
+    short, tiny = " ".join("abcdefghijklmnopq"[i % 17] + "rst"[i // 17] for i in range(51)), " ".join("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXY")
+    line = " ".join(f"commonline{i}" for i in range(15))
+    texts = [f"{fresh(tag)}\n{part}\n{fresh(tag + 'x')}" for part in (short, tiny, line) for tag in (part[-1] + "one", part[-1] + "two")]
+    kept = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_passages(spark, documents(spark, texts), sf0001).collect()}
+    assert [part in kept[i] for i, part in enumerate((short, short, tiny, tiny, line, line))] == [False] * 4 + [True] * 2
+    assert kept[4] == texts[4] and "one88" in kept[0] and "onex1" in kept[0]
