@@ -13,5 +13,8 @@ reads only the columns it names, so further columns never matter:
 - ``languages``: language of each word and document by a conditional random field.
 - ``quality``: quality scores by quadratic discriminant analysis.
 - ``leaks``: benchmark passages inside training documents.
+- ``whitening``: embeddings of equal variance in every direction.
+- ``mixing``: mixtures of sources by weight.
+- ``turns``: repair of conversations with lost, doubled or misplaced turns.
 - ``queries``: the jobs over a folder of tables.
 """

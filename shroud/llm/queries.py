@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shroud.llm import chunking, languages, leaks, licenses, near, packing, quality, repeats, rules, tokens
+from shroud.llm import chunking, languages, leaks, licenses, mixing, near, packing, quality, repeats, rules, tokens, whitening
 from shroud.llm.storage import stored
 from shroud.sources.tables import read_table
 
@@ -113,3 +113,21 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return removed.select("doc_id", "removed.n_bytes", length.alias("n_removed"),
                           F.size("removed.spans").cast("long").alias("n_spans"),
                           F.sha2("removed.kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings: a row per embedding and component, up to 8."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point("embedding").alias("vector"))
+    model = whitening.fit(rows)
+    whitened = stored(whitening.whiten(rows, model), "whitened")
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("i")).alias("explained"), F.lit(whitening.identity_error(whitened, model)).alias("identity_error"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents by source; per document how many of its words the mixture takes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", mixing.count_words("text").alias("size"))
+    return mixing.mix(docs, F.col("size")).select(
+        "document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
