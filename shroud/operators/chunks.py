@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shroud.schemas import DEFAULT_CHUNK_SIZE
 from shroud.session import ship_package
@@ -31,11 +32,13 @@ class ParquetChunkWriter:
     """A store stand-in that writes every chunk as one Parquet file under ``folder``.
 
     File names carry partition, attempt and chunk numbers, so a retried task writes new files
-    and readers dedupe by id, as with any upsert-by-id store.
+    and readers dedupe by id, as with any upsert-by-id store. With ``schema``, a chunk's file has
+    these types even where a column holds only NULL.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, schema: T.StructType | None = None):
         self.folder = folder.rstrip("/")
+        self.schema = to_arrow_schema(schema) if schema else None
 
     def open(self, partition_id: int, attempt: int) -> Callable[[int, pd.DataFrame], None]:
         import pyarrow as pa
@@ -46,8 +49,10 @@ class ParquetChunkWriter:
         fs.create_dir(root, recursive=True)
 
         def send(chunk_no: int, chunk: pd.DataFrame) -> None:
-            path = f"{root}/part-{partition_id:05d}-{attempt}-{chunk_no:06d}.parquet"
-            pq.write_table(pa.Table.from_pandas(chunk, preserve_index=False), path, filesystem=fs)
+            name = f"part-{partition_id:05d}-{attempt}-{chunk_no:06d}.parquet"
+            # Readers skip names with a leading dot, so they never see half a file.
+            pq.write_table(pa.Table.from_pandas(chunk, self.schema, preserve_index=False), f"{root}/.{name}", filesystem=fs)
+            fs.move(f"{root}/.{name}", f"{root}/{name}")
 
         return send
 

@@ -15,18 +15,15 @@ from shroud.session import run_dir
 from shroud.sources.tables import events_as_transactions, read_table
 
 # Version order of a message and of a landing line: the latest one wins.
-MESSAGE_ORDER = ["timestamp", "partition", "offset"]
+MESSAGE_ORDER = ["create_time", "partition", "offset"]
 LINE_ORDER = ["file_modified_at", "file_path", "line_no"]
 
 
-def parsed_messages(
-    spark: SparkSession, folder: str, with_key: bool = False, with_create_time: bool = False
-) -> DataFrame:
-    """``txn_messages`` with payload, parsed fields and reason; on request also the message
-    key and the broker's create time (as ``create_time``)."""
+def parsed_messages(spark: SparkSession, folder: str, with_key: bool = False) -> DataFrame:
+    """``txn_messages`` with the broker's create time, payload, parsed fields and reason; on request also
+    the message key."""
     messages = read_table(spark, folder, "txn_messages").withColumnRenamed("timestamp", "create_time")
-    extra = ["create_time"] if with_create_time else []
-    return ingest.parse_payloads(ingest.message_payloads(messages, with_key, extra))
+    return ingest.parse_payloads(ingest.message_payloads(messages, with_key, ["create_time"]))
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +74,10 @@ def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest accepted version of each transaction id on the topic, with its version count."""
+    """The latest accepted version of each transaction id on the topic, with its version count.
+
+    The broker's create time decides, then partition and offset; producers' clocks have no part in it.
+    """
     accepted = ingest.accepted(parsed_messages(spark, folder))
     return ingest.latest_versions(accepted, MESSAGE_ORDER)
 
@@ -129,7 +129,7 @@ def arrival_lag_audit(spark: SparkSession, folder: str) -> DataFrame:
     than a day, those stamped more than five minutes ahead of their create time, and the
     largest lag: the figures to size an event-time watermark by. One aggregation, no ordering.
     """
-    parsed = parsed_messages(spark, folder, with_create_time=True)
+    parsed = parsed_messages(spark, folder)
     accepted = ingest.accepted(parsed).where(F.col("timestamp").isNotNull())
     lag = F.unix_micros("create_time") / 1e6 - F.col("timestamp")
     measured = accepted.select("partition", lag.alias("lag_s"))

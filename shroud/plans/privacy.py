@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import uuid
-import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shroud.functions.fernet import FernetKey, decrypt_token, token_parts, token_time
+from shroud.functions.fernet import decrypt_token, token_parts, token_time
 from shroud.functions.payload import decode_utf8
 from shroud.functions.pseudonym import pseudonym
 from shroud.functions.sums import exact_sum
@@ -20,23 +19,7 @@ from shroud.schemas import DEFAULT_SALT, PIPELINE_AUDIT_TAG, TRANSACTION_FIELDS
 from shroud.sources.jsonl import write_jsonl
 from shroud.sources.tables import events_as_transactions, read_table
 from shroud.session import run_dir
-
-# The published test key of the sample transaction tables (not a secret; never use it for real
-# data). Jobs take the key from ``spark.shroud.fernet.key`` when that is set.
-SAMPLE_KEY = "lhQ4WSHrLJAVGqfzCou4UwJg5mDRjV_vpNkmz5w6zjU="
-
-
-def fernet_key(spark: SparkSession, key: str | None = None) -> FernetKey:
-    """The key passed in, else the session's ``spark.shroud.fernet.key``, else the sample key.
-
-    Falling back to the sample key warns: it is public and only fit for the sample tables.
-    """
-    chosen = key or spark.conf.get("spark.shroud.fernet.key", None)
-    if not chosen:
-        warnings.warn("no Fernet key configured; using the public sample key", stacklevel=2)
-        chosen = SAMPLE_KEY
-    return FernetKey.from_text(chosen)
-
+from shroud.settings import fernet_key
 
 def accepted_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted messages of the topic with partition, offset and the seven fields."""

@@ -10,8 +10,9 @@ from shroud.operators.chunks import ParquetChunkWriter, write_chunks
 from shroud.operators.embed import embed_text
 from shroud.schemas import DEFAULT_CHUNK_SIZE, DEFAULT_SALT
 from shroud.session import run_dir
+from shroud.settings import configured_encoder
 from shroud.sources.tables import events_as_transactions, read_table
-from shroud.streaming.jobs import configured_encoder, secure_documents
+from shroud.streaming.jobs import secure_documents
 
 # Vector length of the sentence encoder the collection is built for (all-MiniLM-L6-v2).
 ENCODER_DIMS = 384

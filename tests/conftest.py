@@ -16,6 +16,10 @@ TABLES = (
 )
 
 
+# The published test key of the sample tables, no secret.
+SAMPLE_KEY = "lhQ4WSHrLJAVGqfzCou4UwJg5mDRjV_vpNkmz5w6zjU="
+
+
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]
@@ -30,6 +34,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.shroud.fernet.key", SAMPLE_KEY)
+        .config("spark.shroud.encoder.model", "hashing")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

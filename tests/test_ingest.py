@@ -155,7 +155,7 @@ def test_latest_versions(spark, sf001):
             continue
         tid = fields["transaction_id"]
         versions[tid] += 1
-        order = (fields["timestamp"] is not None, fields["timestamp"] or 0.0, m.partition, m.offset)
+        order = (m.timestamp, m.partition, m.offset)
         if tid not in best or order > best[tid][0]:
             best[tid] = (order, fields)
     got = {r.transaction_id: r for r in jobs.latest_transaction_versions(spark, sf001).collect()}

@@ -17,7 +17,7 @@ from shroud.functions.text import float_text, render_document
 from shroud.operators.privacy import decrypt_column, drop_identifiers, token_classes
 from shroud.plans import ingest as ingest_jobs
 from shroud.plans import privacy as jobs
-from tests.conftest import assert_same
+from tests.conftest import SAMPLE_KEY, assert_same
 
 # The public example of the Fernet specification; the key is not a secret.
 SPEC_KEY = "cw_0x689RpI-jtRR7oE8h_eQsKImvJapLeSbXpwF4e4="
@@ -68,7 +68,7 @@ def test_tampered_tokens_rejected(spark):
 
 
 def test_random_tokens_roundtrip_and_differ(spark):
-    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    key = FernetKey.from_text(SAMPLE_KEY)
     texts = ["same", "same", "Zoë ünïcödé " * 40, ""]
     df = spark.createDataFrame([(t,) for t in texts], "v string").select("v", encrypt_token("v", key).alias("t"))
     rows = decrypt_column(df, "t", key).collect()
@@ -149,7 +149,7 @@ def test_pseudonymized_messages_hide_raw_ids(spark, odd):
 
 
 def test_encrypted_messages_decrypt(spark, sf0001):
-    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    key = FernetKey.from_text(SAMPLE_KEY)
     msgs = jobs.publish_encrypted_messages(spark, sf0001)
     parsed = msgs.select(F.from_json(F.col("value").cast("string"), "user_id string, email_enc string").alias("m")).select("m.*")
     out = decrypt_column(parsed, "email_enc", key, out="email").collect()
@@ -211,7 +211,7 @@ def _token_state(token, key):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_decrypt_emails_and_audit_match_brute_force(spark, request, which):
     folder = request.getfixturevalue(which)
-    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    key = FernetKey.from_text(SAMPLE_KEY)
     accepted = _accepted_payloads(spark, folder)
     got = {(r.partition, r.offset): r for r in jobs.decrypt_emails(spark, folder).collect()}
     assert len(got) == len(accepted)
@@ -233,7 +233,7 @@ def test_decrypt_emails_and_audit_match_brute_force(spark, request, which):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_self_check_and_key_leaks_match_brute_force(spark, request, which):
     folder = request.getfixturevalue(which)
-    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    key = FernetKey.from_text(SAMPLE_KEY)
     accepted = _accepted_payloads(spark, folder)
     enc_bad = sum(_token_state(f["email_enc"], key) != "ok" for _, f in accepted)
     digests: dict = {}
@@ -273,7 +273,7 @@ def test_pseudonym_totals_match_brute_force(spark, sf001):
 
     best = {}
     for m, f in _accepted_payloads(spark, sf001):
-        order = (f["timestamp"] is not None, f["timestamp"] or 0.0, m.partition, m.offset)
+        order = (m.timestamp, m.partition, m.offset)
         tid = f["transaction_id"]
         if tid not in best or order > best[tid][0]:
             best[tid] = (order, f)
@@ -295,7 +295,7 @@ def test_token_age_audit_matches_brute_force(spark, sf001):
     import datetime
     import struct
 
-    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    key = FernetKey.from_text(SAMPLE_KEY)
     accepted = _accepted_payloads(spark, sf001)
     formed = ok = 0
     times = []
@@ -335,7 +335,7 @@ def test_secrets_redacted_from_plans(spark):
 
 def test_published_messages_are_sent_and_returned_alike(spark, sf0001):
     sent = []
-    out = jobs.publish_encrypted_messages(spark, sf0001, jobs.SAMPLE_KEY, send=lambda m: sent.extend(m.collect()))
+    out = jobs.publish_encrypted_messages(spark, sf0001, SAMPLE_KEY, send=lambda m: sent.extend(m.collect()))
     assert len(sent) == spark.read.parquet(f"{sf0001}/events.parquet").count()
     assert sorted(map(repr, sent)) == sorted(map(repr, out.collect()))
 
@@ -349,9 +349,9 @@ def test_a_failed_send_fails_the_job(spark, sf0001):
 
 
 def test_encrypted_customer_names_decrypt(spark, sf0001):
-    secured = jobs.encrypt_customer_fields(spark, sf0001, jobs.SAMPLE_KEY)
+    secured = jobs.encrypt_customer_fields(spark, sf0001, SAMPLE_KEY)
     assert "c_name" not in secured.columns
-    key = FernetKey.from_text(jobs.SAMPLE_KEY)
+    key = FernetKey.from_text(SAMPLE_KEY)
     plain = decrypt_column(secured, "c_name_enc", key, out="name", status="status")
     source = spark.read.parquet(f"{sf0001}/customer.parquet").select("c_custkey", "c_name")
     assert sorted(map(tuple, plain.select("c_custkey", "name").collect())) == sorted(map(tuple, source.collect()))

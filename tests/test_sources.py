@@ -10,10 +10,10 @@ from shroud.functions.fernet import FernetKey
 from shroud.operators.ingest import parse_lines
 from shroud.operators.messages import to_messages
 from shroud.operators.privacy import decrypt_column, encrypt_columns
-from shroud.plans.privacy import SAMPLE_KEY
 from shroud.sources.generator import generate_transactions
 from shroud.sources.jsonl import read_lines, write_jsonl
 from shroud.sources.kafka import kafka_options
+from tests.conftest import SAMPLE_KEY
 
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
 
@@ -76,3 +76,23 @@ def test_events_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
     events = spark.read.parquet(f"{sf0001}/events.parquet")
     events.repartition(3).write.parquet(str(tmp_path / "events.parquet"))
     assert streams.secure_documents_stream(spark, str(tmp_path)).count() == streams.secure_documents_stream(spark, sf0001).count() > 0
+
+
+def test_large_files_are_read_in_ranges_with_right_line_numbers(spark, tmp_path):
+    # Made-up files with blank lines, carriage returns, lines longer than a range, and no last line feed.
+    texts = {"a.jsonl": "".join(f"line {i}\r\n" if i % 7 else "\n" for i in range(900)), "sub/b.jsonl": "x" * 700 + "\n\né\nlast", "c.jsonl": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    held = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        lines = read_lines(spark, str(tmp_path))
+        rows = lines.collect()
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1 and spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", held)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = [(name, i + 1, line) for name, text in texts.items() for i, line in enumerate(text.removesuffix("\n").split("\n"))]
+    assert sorted((r.file_path, r.line_no, r.value) for r in rows) == sorted(want)
