@@ -3,7 +3,9 @@
 Each word of a text gets a language. Its evidence are learned weights of the word itself (lexicon),
 of its first and last bytes (affixes) and of the character trigrams in it; learned transitions
 between neighbouring words carry the context, also where a text switches language. Word
-probabilities come from the forward-backward algorithm over the whole text.
+probabilities come from the forward-backward algorithm over the whole text. Long texts go through it in
+pieces with some context on either side, so that memory stays bounded; a word over ``CONTEXT`` bytes long
+is judged by its first ones.
 
 The model is trained here, on a bounded sample of labelled texts, by gradient ascent on the
 conditional likelihood. Training sequences join runs of words from texts of different languages, so
@@ -27,6 +29,8 @@ from shroud.session import ship_package
 #: Labelled texts in the training sample, and the longest text it takes (characters).
 SAMPLE_ROWS, SAMPLE_LENGTH = 2000, 20_000
 UNKNOWN = "und"
+#: Bytes of a text tagged at once, and bytes around them that only lend context.
+PIECE, CONTEXT = 4096, 256
 _BITS = 17
 _SLOTS = 1 << _BITS
 #: Longest run of training words in one sequence, and words of one language in a row.
@@ -63,6 +67,24 @@ class WordTagger:
         inner = total[np.maximum(bounds[:, 1] - 2, bounds[:, 0] + 1)] - total[bounds[:, 0]]
         return bounds, self.weights[word_slots].sum(axis=1) + inner
 
+    def shares(self, texts: list[bytes]) -> np.ndarray:
+        """Each language's share of each text's words."""
+        total, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        if not self.languages:
+            return total
+        cuts = [(i, at) for i, text in enumerate(texts) for at in range(0, len(text), PIECE)]
+        pieces = [texts[i][max(0, at - CONTEXT) : at + PIECE + CONTEXT] for i, at in cuts]
+        for first, last, data, bounds in hashing.blocks(pieces, 1 << 19):
+            words, evidence = self.evidence(np.frombuffer(data, np.uint8))
+            piece = np.searchsorted(bounds, words[:, 0], side="right") - 1
+            posterior = self.posteriors(evidence, np.bincount(piece, minlength=last - first))
+            text, at = np.array(cuts[first:last])[piece].T
+            place = words[:, 0] - bounds[piece] + np.maximum(at - CONTEXT, 0)
+            own = (place >= at) & (place < at + PIECE)
+            np.add.at(total, text[own], posterior[own])
+            counts += np.bincount(text[own], minlength=len(texts))
+        return total / np.maximum(counts, 1)[:, None]
+
     def posteriors(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Probabilities of each word's language; sequences of ``lengths`` lie one after another."""
         return forward_backward(evidence, lengths, self.transitions)[0]
@@ -168,9 +190,12 @@ def train(texts: list[bytes], languages: list[str], passes: int = 3, batch: int
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id",
         rows: int = SAMPLE_ROWS, length: int = SAMPLE_LENGTH) -> WordTagger:
     """Train on at most ``rows`` labelled texts of up to ``length`` characters, drawn by key hash."""
-    sample = (labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) <= length))
-              .select(text_col, lang_col, F.xxhash64(F.col(key_col).cast("string"), text_col).alias("draw"))
-              .orderBy("draw", text_col, lang_col).limit(rows).collect())
+    usable = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) <= length)).select(
+        text_col, lang_col, F.xxhash64(F.col(key_col).cast("string"), text_col).alias("draw"))
+    # Hashes below a bound pick few more rows than wanted, so that few texts come to the driver.
+    share = min(1.0, (rows + 5 * rows**0.5) / max(usable.count(), 1))
+    drawn = usable.filter(F.col("draw") <= min(int(share * 2**64) - 2**63, 2**63 - 1))
+    sample = drawn.orderBy("draw", text_col, lang_col).limit(rows).collect()
     return train([r[0].encode() for r in sample], [r[1] for r in sample])
 
 
@@ -187,20 +212,8 @@ def identify(docs: DataFrame, model: WordTagger, id_col: str = "doc_id", text_co
         tagger = shared.value
         for batch in batches:
             texts = hashing.utf8(batch.column(1))
-            evidence, lengths = [], []
-            for _, _, data, bounds in hashing.blocks(texts, 1 << 19):
-                words, weights = tagger.evidence(np.frombuffer(data, np.uint8))
-                evidence.append(weights)
-                lengths.append(np.diff(np.searchsorted(words[:, 0], bounds)))
             names, scores, shares = [], [], []
-            if lengths and tagger.languages:
-                lengths = np.concatenate(lengths)
-                total = np.zeros((len(lengths), len(tagger.languages)))
-                full = np.flatnonzero(lengths)
-                posterior = tagger.posteriors(np.concatenate(evidence), lengths)
-                if len(full):
-                    total[full] = np.add.reduceat(posterior, (np.cumsum(lengths) - lengths)[full], axis=0)
-                total /= np.maximum(lengths, 1)[:, None]
+            total = tagger.shares(texts)
             for i, text in enumerate(texts):
                 if not tagger.languages or not any(map(str.isalpha, text.decode())):
                     names.append(UNKNOWN)

@@ -254,7 +254,7 @@ def test_forward_backward_matches_all_paths():
     np.testing.assert_allclose(pairs, want_pairs, atol=1e-9)
 
 
-def test_languages_of_held_out_and_mixed_texts(spark, sf001):
+def test_languages_of_held_out_and_mixed_texts(spark, sf001, monkeypatch):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = languages.fit(docs.filter("doc_id % 3 != 0"))
     found = languages.identify(docs.filter("doc_id % 3 = 0"), model).withColumnRenamed("lang", "found")
@@ -264,6 +264,14 @@ def test_languages_of_held_out_and_mixed_texts(spark, sf001):
     rows = languages.identify(documents(spark, [*odd_texts(), mixed]), model).collect()
     assert min(rows[-1].shares["en"], rows[-1].shares["de"]) > 0.3
     assert [r.lang for r in rows[:3]] == ["und"] * 3 and all(0 <= r.score <= 1 for r in rows)
+    # Pieces of a long text add up to the whole of it.
+    texts = [r.text.encode() for r in docs.limit(40).collect()]
+    whole = model.shares(texts)
+    monkeypatch.setattr(languages, "PIECE", 700)
+    np.testing.assert_allclose(model.shares(texts), whole, atol=0.02)
+    monkeypatch.undo()
+    long = model.shares([by_lang["en"].encode() * (5_000_000 // len(by_lang["en"])), "漢".encode() * 100_000])
+    assert long[0].argmax() == model.languages.index("en") and long[0].sum() == pytest.approx(1)
     empty = languages.fit(docs.limit(0))
     assert {r.lang for r in languages.identify(documents(spark, ["some text"]), empty).collect()} == {"und"}
 
