@@ -1,11 +1,14 @@
 """Long byte strings that occur more than once in a corpus, found with suffix arrays.
 
-Every start of a string of ``LENGTH`` bytes is given to the smallest hash among the short grams
-inside that string. Equal strings hold the same grams and so go to the same group, wherever they
-stand; neighbouring starts with the same hash form one block of text. Then:
-
-1. Blocks that occur several times as a whole are repeats as they are; one copy of each stays to
-   be compared with others. A block whose hash occurs nowhere else holds no repeat.
+Every start of a string of ``LENGTH`` bytes is tied to the smallest hash among the short grams inside
+that string, at its first place. Neighbouring starts tied to the same gram form a block, cut in two: all
+strings of one half also hold a certain longer stretch before the gram, those of the other half one
+behind it. Equal strings are tied to the same gram at the same distance, so their blocks share that
+stretch, whose hash is the group in which they meet. Then:
+
+1. Blocks that are alone in their group hold no repeat; most end here, before any text is moved.
+   Blocks that occur several times as a whole are repeats as they are; one copy of each stays to be
+   compared with the others.
 2. The remaining blocks, mostly the edges of repeated passages, are gathered by group into shards.
    Each shard gets a suffix array by induced sorting and permuted common prefixes; a start is a
    repeat if it shares ``LENGTH`` bytes with its neighbour in order.
@@ -14,7 +17,8 @@ stand; neighbouring starts with the same hash form one block of text. Then:
    and is a repeat if another start has the same; such rows are compared in passing, never held.
 
 Matches never cross texts. All copies of a repeat are reported, the first included. Null texts are
-empty. Repeated rows are texts of their own, so all of a long one repeats.
+empty. Repeated rows are texts of their own, so all of a long one repeats. Long texts are searched in
+pieces that overlap, which changes no result.
 """
 
 from __future__ import annotations
@@ -24,17 +28,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from shroud.llm import hashing
-from shroud.llm.storage import stored
+from shroud.llm.storage import passing, stored
 from shroud.llm.suffixes import common_prefixes, suffix_array
 from shroud.session import ship_package
 
 LENGTH = 400
-#: Bytes of a gram: longer ones bring fewer strings together that share a short line only.
-GRAM = 120
-#: Starts in a block at most; bytes of text in a shard.
-BLOCK_STARTS, SHARD_BYTES = 1024, 2_000_000
+#: Bytes of a string besides its gram, which is a third of the string at least. With fewer there are more blocks,
+#: and fewer that share a shorter passage only.
+SPARE = 280
+#: Bytes of text in a shard, and of a long text searched at once.
+SHARD_BYTES, PIECE = 2_000_000, 1 << 20
 #: Groups with more different blocks than this are compared start by start, without their texts.
 GROUP_BLOCKS = 1000
 #: Rows given on at once, about.
@@ -55,45 +61,32 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
-def _byte_grams(data: np.ndarray, length: int) -> np.ndarray:
-    return hashing.windows(hashing.mix(data.astype(np.uint64) + np.uint64(1)), min(GRAM, length // 3))
-
-
 def cut_blocks(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Blocks of starts with the same least gram.
-
-    Returns each block's text number, first start, number of starts, least gram, content hash, and
-    whether that gram occurs again in the text, so that the block may repeat itself.
-    """
-    grams = _byte_grams(data, length)
-    least = sliding_least(grams, length - min(GRAM, length // 3) + 1)
-    starts = np.arange(len(least))
+    """Each block's text number, first start, number of starts, group, and hash of its content."""
+    gram = max(length // 3, length - SPARE)
+    spare = length - gram
+    values = hashing.mix(data.astype(np.uint64) + np.uint64(1))
+    # Half of the bits order grams; their places break ties, so that the first of equal ones is taken.
+    grams = hashing.windows(values, gram) >> np.uint64(32) << np.uint64(32) | np.arange(max(len(data) - gram + 1, 0), dtype=np.uint64)
+    tied = (sliding_least(grams, spare + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    starts = np.arange(len(tied))
     doc = np.searchsorted(bounds, starts, side="right") - 1
-    valid = starts + length < bounds[doc + 1] if len(least) else np.zeros(0, bool)
-    new = np.ones(len(least), bool)
-    new[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
-    run = np.maximum.accumulate(np.where(new, starts, 0)) if len(least) else starts
-    new |= (starts - run) % BLOCK_STARTS == 0
+    valid = starts + length < bounds[doc + 1] if len(tied) else np.zeros(0, bool)
+    # Strings that begin at least this far before their gram share what lies before it, others what follows.
+    before = (spare + 1) // 2
+    early = tied - starts >= before
+    new = np.ones(len(tied), bool)
+    new[1:] = (tied[1:] != tied[:-1]) | (early[1:] != early[:-1]) | (doc[1:] != doc[:-1])
     first = np.flatnonzero(new & valid)
     edges = np.flatnonzero(np.append(new | ~valid, True))
     after = edges[np.searchsorted(edges, first, side="right")]
-    total = hashing.running(hashing.mix(data.astype(np.uint64) + np.uint64(7)))
-    content = hashing.mix((total[after + length - 1] - total[first]) * hashing.powers(len(data) + 1)[1][first])
-    return doc[first], first - bounds[doc[first]], after - first, least[first], content, _again(grams, bounds, least[first], doc[first])
-
-
-def _again(grams: np.ndarray, bounds: np.ndarray, least: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Whether each block's least gram stands at two places of its text at least."""
-    if not len(least):
-        return np.zeros(0, bool)
-    known = np.unique(least)
-    screen = np.zeros(1 << 16, bool)
-    screen[known >> np.uint64(48)] = True
-    at = np.flatnonzero(screen[grams >> np.uint64(48)])
-    at = at[known[np.searchsorted(known, grams[at]).clip(max=len(known) - 1)] == grams[at]]
-    key = lambda values, docs: hashing.mix(values + hashing.mix(docs.astype(np.uint64) + np.uint64(1)))
-    found, counts = np.unique(key(grams[at], np.searchsorted(bounds, at, side="right") - 1), return_counts=True)
-    return np.isin(key(least, doc), found[counts > 1])
+    total = hashing.running(values)
+    powers = hashing.powers(len(data) + 1)[1]
+    hashed = lambda a, b, kind: hashing.mix((total[b] - total[a]) * powers[a] + kind.astype(np.uint64))
+    side, place = early[first], tied[first]
+    begin = np.where(side, place - before, place)
+    group = hashed(begin, np.where(side, place + gram, place + gram + spare - before + 1), side)
+    return doc[first], first - bounds[doc[first]], after - first, group, hashed(first, after + length - 1, after - first)
 
 
 def _blocks(docs: DataFrame, length: int) -> DataFrame:
@@ -101,16 +94,18 @@ def _blocks(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for first, _, data, bounds in hashing.blocks(hashing.utf8(batch.column(2))):
-                doc, start, starts, least, content, again = cut_blocks(np.frombuffer(data, np.uint8), bounds, length)
-                at = pa.array(doc + first)
+            texts = hashing.utf8(batch.column(2))
+            cuts = [(i, at) for i, text in enumerate(texts) for at in range(0, max(len(text) - length + 1, 0), PIECE)]
+            pieces = [texts[i][at : at + PIECE + length - 1] for i, at in cuts]
+            for first, last, data, bounds in hashing.blocks(pieces):
+                piece, start, starts, group, content = cut_blocks(np.frombuffer(data, np.uint8), bounds, length)
+                text, at = np.array(cuts[first:last])[piece].T
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(start), pa.array(starts, pa.int32()),
-                     pa.array(least.view(np.int64)), pa.array(content.view(np.int64)), pa.array(again)],
-                    names=["id", "row", "start", "starts", "least", "content", "again"])
+                    [batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(start + at), pa.array(starts, pa.int32()),
+                     pa.array(group.view(np.int64)), pa.array(content.view(np.int64))], names=["id", "row", "start", "starts", "group", "content"])
 
     return docs.select("id", "row", "text").mapInArrow(
-        run, f"id {kind}, row long, start long, starts int, least long, content long, again boolean")
+        run, f"id {kind}, row long, start long, starts int, group long, content long")
 
 
 def shard_repeats(blocks: list[bytes], length: int) -> list[tuple[int, int, int]]:
@@ -143,7 +138,7 @@ def _texts_of_blocks(docs: DataFrame, wanted: DataFrame, length: int) -> DataFra
     """The text of each wanted block; for blocks of crowded groups a row per start, with its marks alone."""
     kind = docs.schema["id"].dataType.simpleString()
     by_doc = wanted.groupBy(F.col("id").alias("of"), F.col("row").alias("of_row")).agg(
-        F.collect_list(F.struct("start", "starts", "least", "crowded")).alias("blocks"))
+        F.collect_list(F.struct("start", "starts", "group", "crowded")).alias("blocks"))
     joined = docs.join(by_doc, F.col("id").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")))
 
     def run(batches):
@@ -169,7 +164,7 @@ def _texts_of_blocks(docs: DataFrame, wanted: DataFrame, length: int) -> DataFra
                         marks += mark.tolist()
                         texts += [None] * n
                     else:
-                        groups.append(b["least"])
+                        groups.append(b["group"])
                         marks.append(None)
                         texts.append(text)
                     rows += [i] * n
@@ -233,18 +228,19 @@ def _sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (``start``, ``end``) of documents ``(id, row, text)`` that repeated strings cover."""
     ship_package(docs.sparkSession)
-    blocks = stored(_blocks(docs, length), "blocks")
-    kinds = blocks.groupBy("least", "content").agg(
-        F.count("*").alias("copies"), F.max("again").alias("again"), F.min(F.struct("id", "row", "start", "starts")).alias("first"))
-    kinds = stored(kinds, "block-kinds")
-    groups = (kinds.groupBy("least").agg(F.count("*").alias("kinds"), F.max("again").alias("again"))
-              .filter("kinds > 1 OR again").drop("again"))
-    wanted = kinds.join(groups, "least").select("first.*", "least", (F.col("kinds") > GROUP_BLOCKS).alias("crowded"))
-    sorted_ranges = _sorted_repeats(_texts_of_blocks(docs, wanted, length), length)
-    copied = kinds.filter("copies > 1").select("least", "content")
-    copied_ranges = blocks.join(copied, ["least", "content"]).select(
-        "id", "row", "start", (F.col("start") + F.col("starts") + (length - 1)).alias("end"))
-    return copied_ranges.union(sorted_ranges)
+    group = Window.partitionBy("group")
+    before, after = (F.coalesce(side("content").over(group.orderBy("content")) == F.col("content"), F.lit(False)) for side in (F.lag, F.lead))
+    others = F.min("content").over(group) != F.max("content").over(group)
+    met = _blocks(docs, length).select("*", before.alias("before"), after.alias("after"), others.alias("others")).filter("before OR after OR others")
+    with passing(docs.sparkSession) as hold:
+        met = hold(met.select("id", "row", "start", "starts", "group", (F.col("before") | F.col("after")).alias("copied"),
+                              (F.col("others") & ~F.col("before")).alias("compared")), "blocks")
+        compared = met.filter("compared")
+        crowded = compared.groupBy("group").count().filter(F.col("count") > GROUP_BLOCKS).select("group", F.lit(True).alias("crowded"))
+        wanted = compared.join(crowded, "group", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+        sorted_ranges = _sorted_repeats(_texts_of_blocks(docs, wanted, length), length)
+        copied = met.filter("copied").select("id", "row", "start", (F.col("start") + F.col("starts") + (length - 1)).alias("end"))
+        return stored(copied.union(sorted_ranges), "repeats")
 
 
 def _whole_characters(raw: bytes, start: int, end: int) -> tuple[int, int]:

@@ -2,11 +2,14 @@
 
 Induced sorting walks over the suffix array and lets each entry place its left neighbour. The walk
 is done a stretch at a time: a stretch ends before the first place that it fills itself, so every
-entry is final when it is read.
+entry is final when it is read. Names of substrings differ so much that stretches would be short; there
+the walk goes entry by entry.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from shroud.llm import hashing
@@ -78,7 +81,30 @@ def _induce(text: np.ndarray, smaller: np.ndarray, bounds: np.ndarray, seeds: np
     return array
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
+def _induce_names(text: np.ndarray, smaller: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The same as :func:`_induce`, entry by entry."""
+    values, small = text.tolist(), smaller.tolist()
+    head, tail, array = bounds[:-1].tolist(), bounds[1:].tolist(), [0] * len(values)
+    for i in reversed(seeds.tolist()):
+        tail[values[i]] -= 1
+        array[tail[values[i]]] = i
+    # Free places hold 0, which like the first suffix has no left neighbour to place.
+    for i in array:
+        if i and not small[i - 1]:
+            value = values[i - 1]
+            array[head[value]] = i - 1
+            head[value] += 1
+    tail = bounds[1:].tolist()
+    for at in range(len(array) - 1, -1, -1):
+        i = array[at]
+        if i and small[i - 1]:
+            value = values[i - 1]
+            tail[value] -= 1
+            array[tail[value]] = i - 1
+    return np.array(array, np.int32)
+
+
+def suffix_array(text: np.ndarray, induce: Callable = _induce) -> np.ndarray:
     """The starts of all suffixes in order. The last value must be 0 and stand nowhere else."""
     n = len(text)
     if n < 3:
@@ -93,10 +119,10 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     bounds = np.concatenate(([0], np.cumsum(np.bincount(text))))
     if len(leftmost) < 2:
-        return _induce(text, smaller, bounds, leftmost)
+        return induce(text, smaller, bounds, leftmost)
 
     # Sort the substrings between leftmost-smaller suffixes, and name equal ones alike.
-    rough = _induce(text, smaller, bounds, leftmost)
+    rough = induce(text, smaller, bounds, leftmost)
     is_leftmost = np.zeros(n, bool)
     is_leftmost[leftmost] = True
     rough = rough[is_leftmost[rough]]
@@ -110,8 +136,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     names = np.zeros(n, np.int32)
     names[rough] = np.concatenate(([0], np.cumsum(new)))
     if new.all():
-        return _induce(text, smaller, bounds, rough)
-    return _induce(text, smaller, bounds, leftmost[suffix_array(names[leftmost])])
+        return induce(text, smaller, bounds, rough)
+    return induce(text, smaller, bounds, leftmost[suffix_array(names[leftmost], _induce_names)])
 
 
 def common_prefixes(data: bytes, array: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

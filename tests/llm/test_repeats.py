@@ -63,8 +63,19 @@ def test_common_short_footer_fills_no_shard(spark, monkeypatch):
     footer, passage = "".join(rng.choice("hijk") for _ in range(350)), "".join(rng.choice("lmno") for _ in range(420))
     texts = [text(500) + (passage if i % 3 == 0 else footer) + text(i % 2 * 200) for i in range(600)]
     compare = repeats._sorted_repeats
-    monkeypatch.setattr(repeats, "_sorted_repeats", lambda rows, length: held.append(rows) or compare(rows, length))
+
+    def watched(rows, length):
+        held.append(rows.groupBy("group").agg({"text": "count"}).agg({"count(text)": "max"}).first()[0])
+        return compare(rows, length)
+
+    monkeypatch.setattr(repeats, "_sorted_repeats", watched)
     found = {r.doc_id: r.removed.kept for r in repeats.remove_repeats(documents(spark, texts)).collect()}
     assert [found[i] for i in range(600)] == [kept for kept, _ in by_hand(texts, 400)]
-    largest = held[0].groupBy("group").agg({"text": "count"}).agg({"count(text)": "max"}).first()[0]
-    assert (largest or 0) <= 50
+    assert (held[0] or 0) <= 50
+
+
+def test_long_texts_are_searched_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PIECE", 100)
+    texts = repeated_texts(random.Random(9))
+    found = {r.doc_id: r.removed.kept for r in repeats.remove_repeats(documents(spark, texts), length=50).collect()}
+    assert [found[i] for i in range(len(texts))] == [kept for kept, _ in by_hand(texts, 50)]
