@@ -62,7 +62,11 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def cut_blocks(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Each block's text number, first start, number of starts, group, and hash of its content."""
+    """Each block's text number, first start, number of starts, group, and hash of its content.
+
+    Equal blocks that follow each other, as in a long line of one character, are told as one: the last
+    value is the number of starts up to the end of these.
+    """
     gram = max(length // 3, length - SPARE)
     spare = length - gram
     values = hashing.mix(data.astype(np.uint64) + np.uint64(1))
@@ -86,7 +90,12 @@ def cut_blocks(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
     side, place = early[first], tied[first]
     begin = np.where(side, place - before, place)
     group = hashed(begin, np.where(side, place + gram, place + gram + spare - before + 1), side)
-    return doc[first], first - bounds[doc[first]], after - first, group, hashed(first, after + length - 1, after - first)
+    content = hashed(first, after + length - 1, after - first)
+    alone = np.ones(len(first), bool)
+    alone[1:] = (content[1:] != content[:-1]) | (group[1:] != group[:-1]) | (first[1:] != after[:-1])
+    ends = after[np.append(np.flatnonzero(alone)[1:], len(first)) - 1] if len(first) else after
+    first, after, group, content = first[alone], after[alone], group[alone], content[alone]
+    return doc[first], first - bounds[doc[first]], after - first, group, content, ends - first
 
 
 def _blocks(docs: DataFrame, length: int) -> DataFrame:
@@ -98,14 +107,15 @@ def _blocks(docs: DataFrame, length: int) -> DataFrame:
             cuts = [(i, at) for i, text in enumerate(texts) for at in range(0, max(len(text) - length + 1, 0), PIECE)]
             pieces = [texts[i][at : at + PIECE + length - 1] for i, at in cuts]
             for first, last, data, bounds in hashing.blocks(pieces):
-                piece, start, starts, group, content = cut_blocks(np.frombuffer(data, np.uint8), bounds, length)
+                piece, start, starts, group, content, run = cut_blocks(np.frombuffer(data, np.uint8), bounds, length)
                 text, at = np.array(cuts[first:last])[piece].T
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(start + at), pa.array(starts, pa.int32()),
-                     pa.array(group.view(np.int64)), pa.array(content.view(np.int64))], names=["id", "row", "start", "starts", "group", "content"])
+                     pa.array(group.view(np.int64)), pa.array(content.view(np.int64)), pa.array(run, pa.int32())],
+                    names=["id", "row", "start", "starts", "group", "content", "run"])
 
     return docs.select("id", "row", "text").mapInArrow(
-        run, f"id {kind}, row long, start long, starts int, group long, content long")
+        run, f"id {kind}, row long, start long, starts int, group long, content long, run int")
 
 
 def shard_repeats(blocks: list[bytes], length: int) -> list[tuple[int, int, int]]:
@@ -231,15 +241,15 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     group = Window.partitionBy("group")
     before, after = (F.coalesce(side("content").over(group.orderBy("content")) == F.col("content"), F.lit(False)) for side in (F.lag, F.lead))
     others = F.min("content").over(group) != F.max("content").over(group)
-    met = _blocks(docs, length).select("*", before.alias("before"), after.alias("after"), others.alias("others")).filter("before OR after OR others")
+    met = _blocks(docs, length).select("*", before.alias("before"), after.alias("after"), others.alias("others")).filter("before OR after OR others OR run > starts")
     with passing(docs.sparkSession) as hold:
-        met = hold(met.select("id", "row", "start", "starts", "group", (F.col("before") | F.col("after")).alias("copied"),
+        met = hold(met.select("id", "row", "start", "starts", "group", "run", F.expr("before OR after OR run > starts").alias("copied"),
                               (F.col("others") & ~F.col("before")).alias("compared")), "blocks")
         compared = met.filter("compared")
         crowded = compared.groupBy("group").count().filter(F.col("count") > GROUP_BLOCKS).select("group", F.lit(True).alias("crowded"))
         wanted = compared.join(crowded, "group", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
         sorted_ranges = _sorted_repeats(_texts_of_blocks(docs, wanted, length), length)
-        copied = met.filter("copied").select("id", "row", "start", (F.col("start") + F.col("starts") + (length - 1)).alias("end"))
+        copied = met.filter("copied").select("id", "row", "start", (F.col("start") + F.col("run") + (length - 1)).alias("end"))
         return stored(copied.union(sorted_ranges), "repeats")
 
 

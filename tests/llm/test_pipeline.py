@@ -52,3 +52,14 @@ def test_passages_of_short_words_go_and_short_lines_stay(spark, sf0001):
     kept = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_passages(spark, documents(spark, texts), sf0001).collect()}
     assert [part in kept[i] for i, part in enumerate((short, short, tiny, tiny, line, line))] == [False] * 4 + [True] * 2
     assert kept[4] == texts[4] and "one88" in kept[0] and "onex1" in kept[0]
+
+
+def test_columns_named_like_the_operators_own_stay(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    own = ["removed", "measured", "items", "component", "copies", "_1"]
+    docs = documents(spark, [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(5)])
+    docs = docs.select("doc_id", "text", "lang", *[F.concat(F.lit(c), "doc_id").alias(c) for c in own])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001)
+        assert [tuple(r)[3:] for r in docs.orderBy("doc_id").collect()] == [tuple(f"{c}{i}" for c in own) for i in range(5)]

@@ -27,7 +27,7 @@ def repeated_texts(rng):
     """Made-up texts: passages set into others, copies, near copies, periods and a common line."""
     text = lambda n: "".join(rng.choice("abcdefg é\n") for _ in range(n))
     passages = [text(rng.randint(30, 400)) for _ in range(8)]
-    texts = odd_texts() + ["ab" * 700, "ab" * 50, text(100) * 3]
+    texts = odd_texts() + ["ab" * 700, "ab" * 50, text(100) * 3, "=" * 900 + text(30), text(9) + "=" * 99, "abc" * 90 + "ab"]
     for _ in range(80):
         parts = [text(rng.randint(0, 120))]
         for _ in range(rng.randint(0, 3)):
