@@ -26,13 +26,18 @@ def _with_text(docs: DataFrame, text, changed) -> list:
     return [new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns]
 
 
+def _neutral(docs: DataFrame, *used: str) -> list[str]:
+    """Names for the documents' columns under which none but the ``used`` ones can clash with an operator's."""
+    return [c if c in used else f"_{i}" for i, c in enumerate(docs.columns)]
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a quality rule rejects.
 
-    The documents are measured once and stored with their measures; only those meet the labels.
+    The documents are measured once and stored with their measures; only those meet the labels. Null and
+    empty texts have too few words and go.
     """
-    # Columns that the rules don't read get neutral names, so that none clashes with the measures.
-    names = [c if c in ("doc_id", "text", "lang") else f"_{i}" for i, c in enumerate(docs.columns)]
+    names = _neutral(docs, "doc_id", "text", "lang")
     measured = stored(rules.measure(docs.toDF(*names)), "measured")
     good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct()
     cutoffs = rules.choose_cutoffs(measured.select("doc_id", "lang", "measured").join(good, "doc_id", "left_semi"))
@@ -43,7 +48,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one of repeated rows.
 
-    Only rows whose id occurs more than once are shuffled with their texts.
+    Only rows whose id occurs more than once are shuffled with their texts. Texts without words, null ones
+    among them, are near-duplicates of nothing.
     """
     others = near.near_duplicates(docs).filter("id != component").select(F.col("id").alias("doc_id"))
     kept = docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
@@ -54,21 +60,36 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out long strings that occur more than once; drop documents that held nothing else."""
-    removed = repeats.remove_repeats(docs, length=2 * PASSAGE_WORDS - 1, whole_characters=True, least=(PASSAGE_BYTES, PASSAGE_WORDS))
+    """Cut out long strings that occur more than once; drop documents that held nothing else.
+
+    Every copy goes, the first included: such passages are notices, menus and other frames of pages, and
+    copies of whole documents were dropped before. Null and empty texts stay as they are.
+    """
+    names = _neutral(docs, "doc_id", "text")
+    removed = repeats.remove_repeats(
+        docs.toDF(*names), length=2 * PASSAGE_WORDS - 1, whole_characters=True, least=(PASSAGE_BYTES, PASSAGE_WORDS))
     changed = F.size("removed.spans") > 0
     text = F.when(changed, F.col("removed.kept").cast("string")).otherwise(F.col("text"))
-    return removed.filter(~changed | (F.length("removed.kept") > 0)).select(*_with_text(docs, text, changed))
+    kept = removed.filter(~changed | (F.length("removed.kept") > 0)).select(
+        *[(text if name == "text" else F.col(name)).alias(name) for name in names], changed.alias("_changed"))
+    columns = [F.col(name).alias(c) for name, c in zip(names, docs.columns)]
+    if "n_chars" in docs.columns:
+        at = docs.columns.index("n_chars")
+        columns[at] = F.when(F.col("_changed"), F.length("text")).otherwise(F.col(names[at])).alias("n_chars")
+    return kept.select(*columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut benchmark passages out of documents, and drop those that are mostly benchmark."""
+    """Cut benchmark passages out of documents, and drop those that are mostly benchmark.
+
+    Null and empty texts hold none and stay.
+    """
     cleaned = leaks.remove_leaks(docs, leaks.window_index(read_table(spark, folder, "benchmark")))
     return cleaned.select(*_with_text(docs, F.col("text"), F.length("text") < F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences; null texts count as empty."""
     return packing.pack(docs, tokenizer_json())
 
 
