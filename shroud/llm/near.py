@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shroud.llm import hashing
 from shroud.llm.graphs import components
-from shroud.llm.storage import stored
+from shroud.llm.storage import passing
 from shroud.session import ship_package
 
 SHINGLE = 5
@@ -258,21 +258,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(docs.sparkSession)
     possible = with_possible_partner(docs, id_col, text_col, percent).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    every = stored(_sets(texts.join(possible, "id", "left_semi")), "sets")
-    sets = stored(every.groupBy("digest").agg(F.min("id").alias("id"), F.any_value("n").alias("n"),
-                                              F.any_value("tokens").alias("tokens")), "distinct-sets")
-    copies = every.select(F.col("id").alias("a"), "digest").join(sets.select(F.col("id").alias("b"), "digest"), "digest").select("a", "b")
-    prefixes = stored(_prefixes(sets, percent), "prefixes")
-
-    # Everything that shares a token of the first order is compared with the smallest id there.
-    tokens = prefixes.select("id", F.explode("p0").alias("token"))
-    centers = tokens.groupBy("token").agg(F.min("id").alias("center"), F.count("*").alias("n")).filter("n > 1")
-    stars = tokens.join(centers, "token").filter("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
-    compared = stored(_compare(stars, sets, percent), "compared")
-    linked = f"100 * shared >= {percent} * total"
-    links = compared.filter(linked).select("a", "b")
-    known = components(links)
-
-    more = _across(compared, known, prefixes, sets, percent)
-    found = components(links.union(more).union(copies.filter("a != b")))
+    with passing(docs.sparkSession) as hold:
+        with passing(docs.sparkSession) as hold_briefly:
+            every = hold_briefly(_sets(texts.join(possible, "id", "left_semi")), "sets")
+            sets = hold(every.groupBy("digest").agg(F.min("id").alias("id"), F.any_value("n").alias("n"),
+                                                    F.any_value("tokens").alias("tokens")), "distinct-sets")
+            same = sets.select(F.col("id").alias("b"), "digest")
+            copies = hold(every.select(F.col("id").alias("a"), "digest").join(same, "digest").select("a", "b").filter("a != b"), "copies")
+        prefixes = hold(_prefixes(sets, percent), "prefixes")
+
+        # Everything that shares a token of the first order is compared with the smallest id there.
+        tokens = prefixes.select("id", F.explode("p0").alias("token"))
+        centers = tokens.groupBy("token").agg(F.min("id").alias("center"), F.count("*").alias("n")).filter("n > 1")
+        stars = tokens.join(centers, "token").filter("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
+        compared = hold(_compare(stars, sets, percent), "compared")
+        links = compared.filter(f"100 * shared >= {percent} * total").select("a", "b")
+        known = components(links)
+
+        # The components are written before these tables go.
+        found = components(links.union(_across(compared, known, prefixes, sets, percent)).union(copies))
     return found.select(F.col("node").alias("id"), "component")
