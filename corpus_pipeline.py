@@ -31,18 +31,23 @@ def _neutral(docs: DataFrame, *used: str) -> list[str]:
     return [c if c in used else f"_{i}" for i, c in enumerate(docs.columns)]
 
 
+def _row():
+    """A number that tells documents with the same id apart."""
+    return F.xxhash64("doc_id", "text", "lang").alias("_row")
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a quality rule rejects.
 
-    The documents are measured once and stored with their measures; only those meet the labels. Null and
-    empty texts have too few words and go.
+    The documents are measured once; their measures are stored without the texts, and only they meet the
+    labels. Null and empty texts have too few words and go.
     """
-    names = _neutral(docs, "doc_id", "text", "lang")
-    measured = stored(rules.measure(docs.toDF(*names)), "measured")
+    measured = rules.measure(docs.select("doc_id", "text", "lang")).select("doc_id", _row(), "lang", "measured")
+    measured = stored(measured, "measured")
     good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct()
     cutoffs = rules.choose_cutoffs(measured.select("doc_id", "lang", "measured").join(good, "doc_id", "left_semi"))
-    kept = rules.judge(measured, cutoffs).filter("verdict.kept")
-    return kept.select(*[F.col(name).alias(c) for name, c in zip(names, docs.columns)])
+    bad = rules.judge(measured, cutoffs).filter("NOT verdict.kept").select(F.col("doc_id").alias("_id"), F.col("_row").alias("_bad"))
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")) & (_row() == F.col("_bad")), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
