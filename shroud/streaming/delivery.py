@@ -21,6 +21,7 @@ from shroud.operators.chunks import ParquetChunkWriter, write_chunks
 from shroud.operators.collection import latest_per_id
 from shroud.operators.embed import Encoder
 from shroud.schemas import DEFAULT_CHUNK_SIZE, DEFAULT_SALT, VECTOR_RECORD_SCHEMA
+from shroud.session import ship_package
 from shroud.streaming.jobs import JobPaths, newest_versions, parsed_message_stream, rejected_payloads, vector_records
 from shroud.streaming.sinks import read_batches, start_stream, write_batch
 
@@ -63,6 +64,8 @@ def deliver_vectors(
     fails after its task's retries fails the micro-batch and the job; a rerun starts with that batch.
     """
     store.create()
+    # Shipped once, before both queries copy the session and its settings.
+    ship_package(messages.sparkSession)
     parsed = parsed_message_stream(messages)
 
     def send(batch: DataFrame, batch_id: int) -> None:
