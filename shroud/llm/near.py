@@ -205,24 +205,41 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, f"a {kind}, b {kind}, shared long, total long"))
 
 
+def deal_parts(around: DataFrame) -> DataFrame:
+    """Which sets ``(id, center, component)`` around a center must still be compared with which.
+
+    At each center, sets of the component that is largest there meet all others, which also meet each
+    other. Both kinds are dealt into parts, and ``i`` and ``j`` name two parts that are compared in one
+    group, so that no group grows with the number of copies, and copies travel once for each part of
+    others. Centers with one component need nothing more and are left out.
+    """
+    sizes = around.groupBy("center", "component").agg(F.count("*").alias("n"))
+    centers = (sizes.groupBy("center").agg(F.sum("n").alias("members"), F.max(F.struct("n", "component")).alias("most"))
+               .filter("members > most.n")
+               .select("center", F.col("most.component").alias("main"),
+                       F.ceil((F.col("members") - F.col("most.n")) / PART_SETS).alias("others"),
+                       F.ceil(F.col("most.n") / PART_SETS).alias("mains")))
+    # The others' parts are numbered first.
+    main, spread = F.col("component") == F.col("main"), F.xxhash64("id")
+    part = F.when(main, F.col("others") + F.pmod(spread, F.col("mains"))).otherwise(F.pmod(spread, F.col("others")))
+    last = F.col("others") - 1 + F.when(main, 0).otherwise(F.col("mains"))
+    return (around.join(centers, "center").withColumn("part", part)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other"))
+            .drop("main", "others", "mains", "other"))
+
+
 def _across(compared: DataFrame, known: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets that met at one center but lie in different components so far.
 
-    The sets around a center are dealt into parts, and each two parts are compared in one group, so
-    that no group grows with the number of copies. Only links that join components are returned.
+    Only links that join components are returned.
     """
     kind = sets.schema["id"].dataType.simpleString()
     orders = [f"p{i}" for i in range(ORDERS)]
     around = (compared.select(F.col("a").alias("id"), F.col("b").alias("center"), (1 - F.col("shared") / F.col("total")).alias("far"))
               .join(known, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node"))
-    centers = (around.groupBy("center").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-               .filter("low < high").select("center", F.ceil(F.col("members") / PART_SETS).alias("parts")))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    dealt = (around.join(centers, "center").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .join(prefixes, "id").join(sets.select("id", "tokens"), "id")
-             .select("center", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                     "part", "id", "component", "far", "n", "tokens", *orders))
+    dealt = (deal_parts(around).join(prefixes, "id").join(sets.select("id", "tokens"), "id")
+             .select("center", "i", "j", "part", "id", "component", "far", "n", "tokens", *orders))
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pydict()

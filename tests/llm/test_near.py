@@ -50,6 +50,34 @@ def test_components_match_all_pairs(spark):
         assert counts == {i: len(word_set(t)) for i, t in enumerate(texts)}
 
 
+def test_components_match_when_groups_are_cut_small(spark, monkeypatch):
+    monkeypatch.setattr(near, "PART_SETS", 2)
+    texts = near_copies(random.Random(3))
+    found = {r.id: r.component for r in near.near_duplicates(documents(spark, texts)).collect()}
+    assert [found.get(i, i) for i in range(len(texts))] == by_hand(texts)
+
+
+def around(spark, components):
+    return spark.createDataFrame([(i, 0, c) for i, c in enumerate(components)], "id long, center long, component long")
+
+
+def test_many_copies_and_few_others_are_dealt_out_about_once(spark):
+    dealt = near.deal_parts(around(spark, [0] * 4000 + [1, 2, 3]))
+    assert 4003 <= dealt.count() <= 4100
+    assert dealt.groupBy("i", "j").count().agg({"count": "max"}).first()[0] < 300
+    assert near.deal_parts(around(spark, [0] * 4000)).count() == 0
+
+
+def test_all_sets_of_different_components_meet(spark, monkeypatch):
+    monkeypatch.setattr(near, "PART_SETS", 2)
+    components = [0] * 7 + [1] * 4 + [2, 3, 4]
+    cells = {}
+    for r in near.deal_parts(around(spark, components)).collect():
+        cells.setdefault((r.i, r.j), []).append(r)
+    met = {frozenset((a.id, b.id)) for (i, j), rows in cells.items() for a in rows for b in rows if i == j or a.part != b.part}
+    assert all(frozenset((a, b)) in met for a in range(14) for b in range(a) if components[a] != components[b])
+
+
 def test_no_documents_no_duplicates(spark):
     assert near.near_duplicates(documents(spark, [None, ""])).count() == 0
     assert near.near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
