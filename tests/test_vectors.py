@@ -96,8 +96,9 @@ def test_approximate_search_recall(spark, sf001):
     assert out.recall >= 0.9
 
 
-def test_search_blocks_give_the_same_result(spark, sf001):
-    # Tiny screening blocks and a tiny broadcast limit force the query slicing and blocking.
+def test_search_blocks_give_the_same_result(spark, sf001, monkeypatch):
+    # Tiny screening blocks, a tiny broadcast limit and small blocks force the query slicing and blocking.
+    monkeypatch.setattr(search, "BLOCK_BYTES", 30_000)
     from shroud.plans.vectors import current_collection
 
     corpus = current_collection(spark, sf001).select("id", "embedding")
