@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -119,3 +123,20 @@ def test_approximate_search_does_not_depend_on_partitions(spark, tmp_path):
         queries = corpus.filter("id % 1000 = 0").withColumnRenamed("id", "query_id")
         found.append(sorted(map(tuple, search.cosine_topk_approx(path, queries, k=5).collect())))
     assert found[0] == found[1] and len(found[0]) == 100
+
+
+@pytest.mark.parametrize("with_lists", [False, True])
+def test_scoring_holds_few_distances_at_once(with_lists):
+    # Vectors made up for the test.
+    rng = np.random.default_rng(3)
+    corpus = pd.DataFrame({"id": range(6000), "embedding": list(rng.normal(size=(6000, 32)).astype(np.float32)), "list_id": 0})
+    asked = [{"query_id": i, "embedding": v, "k": 2, "probes": [0] if with_lists else None} for i, v in enumerate(rng.normal(size=(1500, 32)))]
+    queries = search._QuerySet(asked, exclude_self=False)
+    tracemalloc.start()
+    try:
+        found = next(search._score(iter([corpus]), queries, with_lists))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 3000 and found["candidates"].sum() == 6000 * 1500
+    assert peak < 80 << 20
