@@ -30,6 +30,9 @@ from shroud.session import ship_package
 
 Encoder = Callable[[list[str]], list]
 
+#: Texts given to an encoder at once; an Arrow batch may hold many more.
+SLICE_TEXTS = 512
+
 _CACHE: dict[object, Encoder] = {}
 
 
@@ -65,7 +68,7 @@ class HashingEncoder:
 
 @lru_cache(maxsize=8)
 def _bucket_sign_fn(dims: int):
-    @lru_cache(maxsize=1 << 18)
+    @lru_cache(maxsize=1 << 15)
     def bucket_sign(token: str) -> tuple[int, float]:
         digest = hashlib.md5(token.encode("utf-8")).digest()
         return int.from_bytes(digest[:4], "big") % dims, 1.0 if digest[4] & 1 == 0 else -1.0
@@ -154,7 +157,9 @@ def embed_text(text: Column | str, encoder: Encoder) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         enc = _encoder(encoder)
         for texts in batches:
-            vectors = enc([None if t is None else str(t) for t in texts])
-            yield pd.Series([None if v is None else np.asarray(v, dtype=np.float32) for v in vectors])
+            # An empty batch still needs its empty answer.
+            for lo in range(0, max(1, len(texts)), SLICE_TEXTS):
+                vectors = enc([None if t is None else str(t) for t in texts.iloc[lo : lo + SLICE_TEXTS]])
+                yield pd.Series([None if v is None else np.asarray(v, dtype=np.float32) for v in vectors])
 
     return encode(F.col(text) if isinstance(text, str) else text)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 from tokenizers.pre_tokenizers import Whitespace
@@ -65,3 +66,13 @@ def test_sentence_pooling_masks_padding_and_truncates(encoder):
     np.testing.assert_allclose(out[1], np.array([0, 0, 1, 0, 0, 0, 0, 0]), rtol=1e-6)
     # Cut at three tokens: a, b, c.
     np.testing.assert_allclose(out[4], np.array([0, 0, 1, 1, 1, 0, 0, 0]) / np.sqrt(3), rtol=1e-6)
+
+
+def test_encoders_get_few_texts_at_once(spark):
+    def lengths(texts):
+        return [[float(len(texts)), float(len(t))] for t in texts]
+
+    texts = spark.range(0, 3000, 1, 1).select(F.col("id").cast("string").alias("text"))
+    rows = texts.select("text", embed_text("text", lengths).alias("v")).collect()
+    assert len(rows) == 3000 and all(r.v[1] == len(r.text) for r in rows)
+    assert max(r.v[0] for r in rows) <= 512
