@@ -15,6 +15,7 @@ Keys become literals in the plan. Set ``spark.sql.redaction.string.regex`` (see
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -55,9 +56,22 @@ def hmac_sha256(message: Column, key: FernetKey) -> Column:
     return F.unhex(F.sha2(F.concat(F.unhex(F.lit(outer_pad)), inner), 256))
 
 
-def _urlsafe_b64(binary: Column) -> Column:
-    # base64() breaks lines every 76 characters; drop the breaks while switching alphabets.
-    return F.translate(F.base64(binary), "+/\r\n", "-_")
+def _replaced(text: Column, *pairs: tuple[str, str]) -> Column:
+    # Much faster on long texts than translate(), which looks up every character.
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def urlsafe_base64(binary: Column) -> Column:
+    """URL-safe base64 text, with padding, of a binary column."""
+    # base64() may break lines every 76 characters; drop the breaks while switching alphabets.
+    return _replaced(F.base64(binary), ("+", "-"), ("/", "_"), ("\r\n", ""))
+
+
+def standard_base64(text: Column) -> Column:
+    """URL-safe base64 text in the standard alphabet."""
+    return _replaced(text, ("-", "+"), ("_", "/"))
 
 
 def encrypt_token(
@@ -97,7 +111,12 @@ def encrypt_token(
             hmac_sha256(F.concat(F.unhex(F.lit(_VERSION)), time_bytes, c), key),
         ),
     ).getItem(0)
-    return _urlsafe_b64(signed)
+    return urlsafe_base64(signed)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often ``use`` names it."""
+    return F.transform(F.array(value), use).getItem(0)
 
 
 def token_parts(token: Column | str) -> Column:
@@ -109,15 +128,19 @@ def token_parts(token: Column | str) -> Column:
     """
     t = F.col(token) if isinstance(token, str) else token
     alphabet_ok = t.rlike("^[A-Za-z0-9_-]*={0,2}\\z") & (F.length(t) % 4 == 0) & (F.length(t) > 0)
-    raw = F.when(alphabet_ok, F.try_to_binary(F.translate(t, "-_", "+/"), F.lit("base64")))
-    n = F.length(raw)
-    well_formed = (
-        raw.isNotNull()
-        & (n >= _MIN_TOKEN_BYTES)
-        & ((n - (_HEADER_BYTES + _TAG_BYTES)) % 16 == 0)
-        & (F.hex(raw.substr(F.lit(1), F.lit(1))) == F.lit(_VERSION))
-    )
-    return F.struct(raw.alias("raw"), F.coalesce(well_formed, F.lit(False)).alias("well_formed"))
+    raw = F.when(alphabet_ok, F.try_to_binary(standard_base64(t), F.lit("base64")))
+
+    def judged(raw: Column) -> Column:
+        n = F.length(raw)
+        well_formed = (
+            raw.isNotNull()
+            & (n >= _MIN_TOKEN_BYTES)
+            & ((n - (_HEADER_BYTES + _TAG_BYTES)) % 16 == 0)
+            & (F.hex(raw.substr(F.lit(1), F.lit(1))) == F.lit(_VERSION))
+        )
+        return F.struct(raw.alias("raw"), F.coalesce(well_formed, F.lit(False)).alias("well_formed"))
+
+    return _bound(raw, judged)
 
 
 def decrypt_token(parts: Column, key: FernetKey) -> Column:
@@ -133,16 +156,19 @@ def decrypt_token(parts: Column, key: FernetKey) -> Column:
     tag = raw.substr(n - (_TAG_BYTES - 1), F.lit(_TAG_BYTES))
     authentic = parts.getField("well_formed") & (hmac_sha256(body, key) == tag)
     iv_and_cipher = raw.substr(F.lit(1 + 8 + 1), n - (1 + 8 + _TAG_BYTES))
-    clear = F.when(
-        authentic,
-        F.try_aes_decrypt(iv_and_cipher, F.unhex(F.lit(key.encryption.hex())), F.lit("CBC"), F.lit("PKCS")),
-    )
-    text = F.try_validate_utf8(clear.cast("string"))
-    return F.struct(
-        F.coalesce(authentic, F.lit(False)).alias("authentic"),
-        F.coalesce(clear.isNotNull(), F.lit(False)).alias("padding_ok"),
-        text.alias("plaintext"),
-    )
+
+    def opened(authentic: Column) -> Column:
+        clear = F.when(
+            authentic,
+            F.try_aes_decrypt(iv_and_cipher, F.unhex(F.lit(key.encryption.hex())), F.lit("CBC"), F.lit("PKCS")),
+        )
+        return _bound(clear, lambda clear: F.struct(
+            authentic.alias("authentic"),
+            clear.isNotNull().alias("padding_ok"),
+            F.try_validate_utf8(clear.cast("string")).alias("plaintext"),
+        ))
+
+    return _bound(F.coalesce(authentic, F.lit(False)), opened)
 
 
 def token_time(parts: Column) -> Column:

@@ -355,3 +355,9 @@ def test_encrypted_customer_names_decrypt(spark, sf0001):
     plain = decrypt_column(secured, "c_name_enc", key, out="name", status="status")
     source = spark.read.parquet(f"{sf0001}/customer.parquet").select("c_custkey", "c_name")
     assert sorted(map(tuple, plain.select("c_custkey", "name").collect())) == sorted(map(tuple, source.collect()))
+
+
+def test_a_token_is_decrypted_once(spark):
+    # A key made up for the test.
+    key = FernetKey(b"made-up signing!", b"made-up cipher!!")
+    assert str(decrypt_token(F.col("parts"), key)).count("try_aes_decrypt") == 1
