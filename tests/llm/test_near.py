@@ -87,3 +87,11 @@ def test_chains_and_stars_are_connected(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     found = dict(graphs.components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
+
+
+def test_links_are_planned_once(spark, monkeypatch):
+    plans, store = [], graphs.stored
+    monkeypatch.setattr(graphs, "stored", lambda df, name: plans.append(df._jdf.queryExecution().analyzed().toString()) or store(df, name))
+    found = graphs.components(spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b"))
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(40)}
+    assert sum(plan.count("Range (") for plan in plans) == 1
