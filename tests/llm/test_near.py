@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
 
 from shroud.llm import graphs, near
 from tests.llm.samples import documents, odd_texts
@@ -95,3 +98,16 @@ def test_links_are_planned_once(spark, monkeypatch):
     found = graphs.components(spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b"))
     assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(40)}
     assert sum(plan.count("Range (") for plan in plans) == 1
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 1000, 2000))).encode() for _ in range(1000)] * 3
+    near.shingles(texts[:1])
+    tracemalloc.start()
+    try:
+        docs, found = near.shingles(texts)
+        assert tracemalloc.get_traced_memory()[1] < 2.3 * (docs.nbytes + found.nbytes)
+    finally:
+        tracemalloc.stop()
+    assert (np.lexsort((found, docs)) == np.arange(len(docs))).all()

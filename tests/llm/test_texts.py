@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -103,6 +104,28 @@ def test_many_lines_without_spaces(tokenizer_json):
         assert encoder.encode(text) == encoder.ids(text)
 
 
+def test_words_met_once_take_no_memory(tokenizer_json):
+    encoder = tokens.Encoder(tokenizer_json)
+    text = " ".join(f"{i:x}" for i in range(50_000, 110_000))
+    tracemalloc.start()
+    try:
+        for at in range(0, len(text), 10_000):
+            encoder.encode(text[at : at + 10_000])
+        assert tracemalloc.get_traced_memory()[0] < 2_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_forgotten_words_keep_their_tokens(tokenizer_json, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    rng = random.Random(3)
+    encoder = tokens.Encoder(tokenizer_json)
+    for _ in range(30):
+        text = " ".join(rng.choice(["word", "ärger.", "x\ny", "7,"]) + str(rng.randint(0, 40)) for _ in range(60))
+        assert encoder.encode(text) == encoder.ids(text)
+        assert all(len(words) + len(words.older) <= 40 for words in (encoder.spaced, encoder.bare))
+
+
 def test_packing_keeps_every_token_once(spark, tokenizer_json):
     rng = random.Random(4)
     texts = odd_texts() + [sentence(rng, rng.randint(0, 400)) for _ in range(150)]
