@@ -140,3 +140,41 @@ def test_scoring_holds_few_distances_at_once(with_lists):
         tracemalloc.stop()
     assert len(found) == 3000 and found["candidates"].sum() == 6000 * 1500
     assert peak < 80 << 20
+
+
+def test_scoring_compares_distances_in_single_precision():
+    # Vectors made up for the test: distances in double precision take over 45 MB here.
+    rng = np.random.default_rng(4)
+    corpus = pd.DataFrame({"id": range(2048), "embedding": list(rng.normal(size=(2048, 8)).astype(np.float32))})
+    asked = [{"query_id": i, "embedding": v, "k": 2} for i, v in enumerate(rng.normal(size=(2000, 8)))]
+    queries = search._QuerySet(asked, exclude_self=False, screen_cells=2048 * 1000)
+    tracemalloc.start()
+    try:
+        assert len(next(search._score(iter([corpus]), queries, False))) == 4000
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 << 20
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_scoring_finds_what_a_plain_loop_finds(exclude_self):
+    # Vectors made up for the test: many are equal or nearly so, ids come twice, and some rows can't be compared.
+    rng = np.random.default_rng(5)
+    vectors = [v.astype(np.float32) for v in rng.normal(size=(300, 4)) for _ in range(3)]
+    vectors += [v * np.float32(1 + 1e-6) for v in vectors[:100]] + [vectors[0]] * 2100 + [np.ones(3, np.float32)] * 2
+    vectors += [np.zeros(4, np.float32), None]
+    ids = [i % 3000 for i in range(len(vectors))]
+    corpus = pd.DataFrame({"id": ids, "embedding": vectors})
+    asked = [{"query_id": ids[i], "embedding": vectors[i], "k": 1 + i % 12} for i in (0, 3, 5, 7, 250, 899, 950, 1100, 3100, 3101)]
+    found = pd.concat(search._score(iter([corpus]), search._QuerySet(asked, exclude_self, screen_cells=5000), False))
+    for request in asked:
+        q = request["embedding"].astype(np.float64)
+        near = []
+        for other, v in zip(ids, vectors):
+            if v is not None and len(v) == len(q) and v.any() and not (exclude_self and other == request["query_id"]):
+                c = v.astype(np.float64)
+                near.append((round(1 - min(1.0, sum(q * c) / np.sqrt(sum(q * q) * sum(c * c))), 6), other))
+        mine = found[found["query_id"] == request["query_id"]]
+        assert sorted(zip(mine["distance"].round(6), mine["id"])) == sorted(near)[: request["k"]]
+        assert mine["candidates"].sum() == len(near)
