vectorize_events_batch: pass vectors to Spark as Arrow lists

Symptom: Vectorizing events took far more CPU time than encoding their documents does, most of the surplus in Python.
Evidence: A profile of the encoder showed a fraction of the Python workers' time. The rest went into the Pandas UDF's result, where Spark turns each of a vector's 384 values into a Python object before it builds an Arrow list.
Fix: The embedding function is now an Arrow UDF, which hands over whole vectors. All jobs that embed texts share it; the vectors are the same.
Effect: at 1 GB of input CPU 1312 -> 741 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 78 -> 38 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6503 -> 3355 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 6.36 GB, longest task 296 -> 122 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1109 -> 760 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 68 -> 38 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,7 +1,7 @@
 """Text embedding on the workers.
 
 An encoder turns a list of texts into one dense vector per text. :func:`embed_text` runs it as
-an iterator Pandas UDF: texts reach Python in Arrow batches, the encoder is built once per
+an iterator Arrow UDF: texts reach Python in Arrow batches, the encoder is built once per
 Python worker and reused across batches and tasks, and NULL or empty texts give NULL.
 
 Two encoders ship:
@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,13 +153,14 @@ def embed_text(text: Column | str, encoder: Encoder) -> Column:
     if active is not None:
         ship_package(active)
 
-    @F.pandas_udf("array<float>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Vectors stay whole as Arrow lists; a Pandas UDF would turn each of their values into a Python object.
+    @F.arrow_udf("array<float>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         enc = _encoder(encoder)
         for texts in batches:
             # An empty batch still needs its empty answer.
             for lo in range(0, max(1, len(texts)), SLICE_TEXTS):
-                vectors = enc([None if t is None else str(t) for t in texts.iloc[lo : lo + SLICE_TEXTS]])
-                yield pd.Series([None if v is None else np.asarray(v, dtype=np.float32) for v in vectors])
+                vectors = enc([None if t is None else str(t) for t in texts.slice(lo, SLICE_TEXTS).to_pylist()])
+                yield pa.array([None if v is None else np.asarray(v, dtype=np.float32) for v in vectors], pa.list_(pa.float32()))
 
     return encode(F.col(text) if isinstance(text, str) else text)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 from tokenizers.pre_tokenizers import Whitespace
@@ -76,3 +77,23 @@ def test_encoders_get_few_texts_at_once(spark):
     rows = texts.select("text", embed_text("text", lengths).alias("v")).collect()
     assert len(rows) == 3000 and all(r.v[1] == len(r.text) for r in rows)
     assert max(r.v[0] for r in rows) <= 512
+
+
+def test_vectors_reach_spark_as_arrow_lists(spark):
+    # A Pandas UDF would turn every value of a vector into a Python object.
+    plan = spark.range(1).select(embed_text(F.col("id").cast("string"), HashingEncoder(4)))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and f", {PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF}\n" in plan
+
+
+def test_embedding_keeps_what_the_encoder_returns(spark):
+    def odd(texts):
+        # Lists, arrays of several types and lengths, and texts without a vector.
+        made = {None: None, "": None, "list": [1, 2.5], "double": np.array([0.1]), "none": None, "empty": [], "nan": np.array([np.nan, np.inf])}
+        return [made[t] for t in texts]
+
+    texts = [None, "", "list", "list", "double", "none", "empty", "nan"]
+    # More partitions than rows: some are empty.
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").repartition(20)
+    vectors = [r.v for r in df.select("i", embed_text("t", odd).alias("v")).orderBy("i").collect()]
+    assert vectors[:7] == [None, None, [1.0, 2.5], [1.0, 2.5], [float(np.float32(0.1))], None, []]
+    assert np.isnan(vectors[7][0]) and vectors[7][1] == np.inf
