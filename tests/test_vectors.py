@@ -112,6 +112,20 @@ def test_search_blocks_give_the_same_result(spark, sf001, monkeypatch):
     assert full == sliced
 
 
+@pytest.mark.parametrize("blocks", [1, 3, 40])
+def test_few_local_lists_are_ranked_in_one_step(spark, monkeypatch, blocks):
+    # Vectors made up for the test; one id comes twice, and vectors are missing or zero.
+    rows = [(i, [float(i % 7), 1.0, float(i % 11)]) for i in range(200)] + [(3, [1.0, 1.0, 1.0]), (900, None), (901, [0.0] * 3)]
+    corpus = spark.createDataFrame(rows, "id bigint, embedding array<float>")
+    queries = corpus.withColumnRenamed("id", "query_id")
+    full = rows_of_spark(search.cosine_topk(corpus, queries, k=4, exclude_self=True), 17)
+    monkeypatch.setattr(search, "BLOCK_BYTES", -(-202 * 3 * 8 // blocks))
+    found = search.cosine_topk(corpus, queries, k=4, exclude_self=True, broadcast_limit=0)
+    assert rows_of_spark(found, 17) == full
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == (1 if blocks <= spark.sparkContext.defaultParallelism else 2)
+
+
 def test_approximate_search_does_not_depend_on_partitions(spark, tmp_path):
     # Vectors made up for the test.
     parts = [F.sin((F.col("id") + 1) * (i + 1) * 12.9898) for i in range(8)]
