@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tracemalloc
 
 import numpy as np
@@ -126,6 +127,24 @@ def test_few_local_lists_are_ranked_in_one_step(spark, monkeypatch, blocks):
     assert plan.count("Window [") == (1 if blocks <= spark.sparkContext.defaultParallelism else 2)
 
 
+def test_block_search_measures_its_queries_once(spark):
+    # Vectors made up for the test; they count how often they are computed.
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<float>")
+    def vector(i):
+        computed.add(1)
+        return [math.cos(i), math.sin(i)]
+
+    corpus = spark.createDataFrame([(i, [math.cos(i), math.sin(i)]) for i in range(50)], "id bigint, embedding array<float>")
+    queries = spark.range(50).select(F.col("id").alias("query_id"), vector("id").alias("embedding"))
+    found = search.cosine_topk(corpus, queries, k=1, broadcast_limit=0)
+    measured = computed.value
+    queries.where("embedding is not null").agg(F.sum(F.size("embedding"))).collect()
+    assert measured == computed.value - measured
+    assert [(r.query_id, r.id) for r in found.orderBy("query_id").collect()] == [(i, i) for i in range(50)]
+
+
 def test_approximate_search_does_not_depend_on_partitions(spark, tmp_path):
     # Vectors made up for the test.
     parts = [F.sin((F.col("id") + 1) * (i + 1) * 12.9898) for i in range(8)]
